@@ -47,7 +47,7 @@ def compute_ranking(inputs: Inputs, table: str, first_day: int, last_day: int) -
     raise ValueError(f"not a ranking: {table}")
 
 
-def _runs(days: Iterable[int]) -> list[list[int]]:
+def consecutive_runs(days: Iterable[int]) -> list[list[int]]:
     """Consecutive calendar days grouped into runs, so each run is one range scan."""
     out: list[list[int]] = []
     all_days = sorted(set(days))
@@ -62,7 +62,7 @@ def _runs(days: Iterable[int]) -> list[list[int]]:
 def store_rankings(spark: SparkSession, inputs: Inputs, store: TableStore, table: str, days: Iterable[int]) -> list[int]:
     """Computes a ranking for the given days and stores it, day by day replaced."""
     written: list[int] = []
-    for run in _runs(days):
+    for run in consecutive_runs(days):
         result = compute_ranking(inputs, table, run[0], run[-1])
         written += replace_days(spark, result, store, table, run)
     return written
@@ -71,7 +71,7 @@ def store_rankings(spark: SparkSession, inputs: Inputs, store: TableStore, table
 def store_collection(spark: SparkSession, store: TableStore, days: Iterable[int]) -> list[int]:
     """Builds the collection from the stored rankings of the given days and stores it."""
     written: list[int] = []
-    for run in _runs(days):
+    for run in consecutive_runs(days):
         a, b = run[0], run[-1]
         stored = [read_day_table(spark, store, t, a, b) for t in RANKINGS]
         result = compare.rank_collection(*stored, a, b)

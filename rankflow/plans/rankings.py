@@ -79,25 +79,51 @@ def placement_rows(impressions, title_dim, goods_dim, spu_map, first_day=None, l
     return rows.select("imp_date", "cid_title", "spu", "item_idx", one_based_position("item_idx").alias("pos"))
 
 
-def placement_measures(
-    impressions, title_dim, goods_dim, spu_map, first_day=None, last_day=None, by_position: bool = False
-) -> DataFrame:
-    """Placement input pre-aggregated per (day, content id, listing[, position]).
+def card_partials(impressions: DataFrame, first_day=None, last_day=None, by_position: bool = False) -> DataFrame:
+    """Card impressions pre-aggregated per (day, content id, listing[, position]).
 
-    Columns: imp_date, cid_title, spu, [pos,] pos_sum, slots, where
-    ``pos_sum`` is the total parsed position and ``slots`` the number of
-    non-NULL slot values (unparseable ones included). Summing these per
-    group gives the same totals as the row-level join.
+    Columns: imp_date, cid, goods_id, [pos,] pos_sum, slots: the total parsed
+    position and the number of non-NULL slot values (unparseable ones
+    included). The aggregate combines on the map side, so a hot listing or
+    content id leaves each task as one row per key.
     """
     cards = card_impressions(impressions, first_day, last_day).withColumn("pos", one_based_position("item_idx"))
     keys = ["imp_date", "cid", "goods_id"] + (["pos"] if by_position else [])
-    partial = cards.groupBy(*keys).agg(F.sum("pos").alias("pos_sum"), F.count("item_idx").alias("slots"))
-    rows = with_listing_title(partial, date_range(goods_dim, first_day, last_day))
+    return cards.groupBy(*keys).agg(F.sum("pos").alias("pos_sum"), F.count("item_idx").alias("slots"))
+
+
+def measures_from_partials(
+    partials: DataFrame, title_dim, goods_dim, spu_map, first_day=None, last_day=None, by_position: bool = False
+) -> DataFrame:
+    """Pre-aggregated card impressions looked up to (imp_date, cid_title, spu).
+
+    Each lookup copy multiplies the partial sums exactly as it would the
+    raw rows, so summing the result per group equals the row-level join.
+    """
+    rows = with_listing_title(partials, date_range(goods_dim, first_day, last_day))
     rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day))
     rows = with_spu(rows, spu_map, "title")
     return rows.select("imp_date", "cid_title", "spu", *(["pos"] if by_position else []), "pos_sum", "slots")
 
 
+def placement_measures(
+    impressions, title_dim, goods_dim, spu_map, first_day=None, last_day=None, by_position: bool = False
+) -> DataFrame:
+    """Placement input per (day, content id, listing[, position]) with titles and families.
+
+    Columns: imp_date, cid_title, spu, [pos,] pos_sum, slots.
+    """
+    partials = card_partials(impressions, first_day, last_day, by_position)
+    return measures_from_partials(partials, title_dim, goods_dim, spu_map, first_day, last_day, by_position)
+
+
+def placement_from_partials(partials: DataFrame, title_dim, goods_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
+    """The placement ranking from pre-aggregated card impressions (see ``card_partials``)."""
+    m = measures_from_partials(partials, title_dim, goods_dim, spu_map, first_day, last_day)
+    scored = m.groupBy(*GROUP).agg(weighted_position().alias("new_item_idx"))
+    return rank_ascending(scored, DAY_TITLE, "new_item_idx").select(*schemas.result_columns("placement_rank"))
+
+
 def weighted_positions(impressions, title_dim, goods_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
     """Per (imp_date, cid_title, spu): ``new_item_idx`` = total position / counted slots.
 
@@ -113,8 +139,8 @@ def placement_rank(impressions, title_dim, goods_dim, spu_map, first_day=None, l
 
     NULL scores (the NULL-title group) rank first; ties break on spu.
     """
-    scored = weighted_positions(impressions, title_dim, goods_dim, spu_map, first_day, last_day)
-    return rank_ascending(scored, DAY_TITLE, "new_item_idx").select(*schemas.result_columns("placement_rank"))
+    partials = card_partials(impressions, first_day, last_day)
+    return placement_from_partials(partials, title_dim, goods_dim, spu_map, first_day, last_day)
 
 
 # -------------------------------------------------------------------- sales
@@ -125,6 +151,22 @@ def paid_lines(order_lines: DataFrame, first_day=None, last_day=None) -> DataFra
     return paid_same_day(date_range(order_lines, first_day, last_day))
 
 
+def sales_partials(order_lines: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Paid lines pre-aggregated per (imp_date, cid, product_title): ``units``."""
+    return (
+        paid_lines(order_lines, first_day, last_day)
+        .groupBy("imp_date", "cid", "product_title")
+        .agg(F.sum("product_num").alias("units"))
+    )
+
+
+def units_from_partials(partials: DataFrame, title_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
+    """Per (imp_date, cid_title, spu) unit totals from pre-aggregated paid lines."""
+    rows = with_show_title(partials, closing_snapshot(title_dim, first_day, last_day))
+    rows = with_spu(rows, spu_map, "product_title", distinct_map=True).where(F.col("spu").isNotNull())
+    return rows.groupBy(*GROUP).agg(F.sum("units").alias("tot_product_num"))
+
+
 def units_sold(order_lines, title_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
     """Per (imp_date, cid_title, spu): ``tot_product_num`` = units of the paid lines.
 
@@ -132,20 +174,19 @@ def units_sold(order_lines, title_dim, spu_map, first_day=None, last_day=None) -
     map (a title under two families counts fully for each), falling back to
     the listing title. NULL titles form their own group with a real total.
     """
-    partial = (
-        paid_lines(order_lines, first_day, last_day)
-        .groupBy("imp_date", "cid", "product_title")
-        .agg(F.sum("product_num").alias("units"))
-    )
-    rows = with_show_title(partial, closing_snapshot(title_dim, first_day, last_day))
-    rows = with_spu(rows, spu_map, "product_title", distinct_map=True).where(F.col("spu").isNotNull())
-    return rows.groupBy(*GROUP).agg(F.sum("units").alias("tot_product_num"))
+    partials = sales_partials(order_lines, first_day, last_day)
+    return units_from_partials(partials, title_dim, spu_map, first_day, last_day)
+
+
+def sales_from_partials(partials: DataFrame, title_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
+    """The sales ranking from pre-aggregated paid lines (see ``sales_partials``)."""
+    totals = units_from_partials(partials, title_dim, spu_map, first_day, last_day)
+    return rank_descending(totals, DAY_TITLE, "tot_product_num").select(*schemas.result_columns("sales_rank"))
 
 
 def sales_rank(order_lines, title_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
     """Daily SPU rank per show title by units paid that day, highest first; ties on spu."""
-    totals = units_sold(order_lines, title_dim, spu_map, first_day, last_day)
-    return rank_descending(totals, DAY_TITLE, "tot_product_num").select(*schemas.result_columns("sales_rank"))
+    return sales_from_partials(sales_partials(order_lines, first_day, last_day), title_dim, spu_map, first_day, last_day)
 
 
 # --------------------------------------------------------------- preference
@@ -153,18 +194,27 @@ def sales_rank(order_lines, title_dim, spu_map, first_day=None, last_day=None) -
 PREFERENCE_GROUP = ("imp_date", "prefer_type", "prefer_name")
 
 
-def preference_rank(preferences: DataFrame, first_day=None, last_day=None) -> DataFrame:
-    """Daily SPU rank per (prefer_type, prefer_name) by grade, highest first.
-
-    Rows are not aggregated: an SPU listed twice gets two ranks. Ties break
-    on spu (NULLs first); rows equal in every column are interchangeable.
-    """
-    rows = ranked_preferences(date_range(preferences, first_day, last_day)).select(
+def ranked_preference_rows(preferences: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Preference rows of the ranked types in the range, in ranking columns."""
+    return ranked_preferences(date_range(preferences, first_day, last_day)).select(
         "imp_date", "prefer_type", "prefer_name", "spu", "grade"
     )
+
+
+def preference_from_rows(rows: DataFrame) -> DataFrame:
+    """Ranks preference rows per (imp_date, prefer_type, prefer_name) by grade."""
     ranked = rank_within(
         rows,
         PREFERENCE_GROUP,
         [F.col("grade").desc_nulls_last(), F.col("spu").asc_nulls_first()],
     )
     return ranked.select(*schemas.result_columns("preference_rank"))
+
+
+def preference_rank(preferences: DataFrame, first_day=None, last_day=None) -> DataFrame:
+    """Daily SPU rank per (prefer_type, prefer_name) by grade, highest first.
+
+    Rows are not aggregated: an SPU listed twice gets two ranks. Ties break
+    on spu (NULLs first); rows equal in every column are interchangeable.
+    """
+    return preference_from_rows(ranked_preference_rows(preferences, first_day, last_day))

@@ -114,11 +114,20 @@ RANK_COLLECTION = _struct(
     ("imp_date", _L, "partition day, yyyyMMdd"),
 )
 
+FOOTRULE_DISTANCE = _struct(
+    ("cid_title", _S, "show title"),
+    ("r1_r2", _D, "normalised footrule between placement and sales ranks"),
+    ("r2_r3", _D, "normalised footrule between sales and preference ranks"),
+    ("r1_r3", _D, "normalised footrule between placement and preference ranks"),
+    ("imp_date", _L, "partition day, yyyyMMdd"),
+)
+
 STORED: dict[str, tuple[T.StructType, str]] = {
     "placement_rank": (PLACEMENT_RANK, "Daily SPU order per show title by mean display position"),
     "sales_rank": (SALES_RANK, "Daily SPU order per show title by units paid"),
     "preference_rank": (PREFERENCE_RANK, "Daily SPU order per show or franchise by recommender grade"),
     "rank_collection": (RANK_COLLECTION, "The three daily SPU ranks side by side"),
+    "footrule_distance": (FOOTRULE_DISTANCE, "Daily footrule distances between the three rankings"),
 }
 
 

@@ -34,3 +34,15 @@ class Inputs:
 def read_inputs(spark: SparkSession, input_dir: str) -> Inputs:
     """All six raw inputs from a folder holding ``<name>.parquet`` tables."""
     return Inputs(**{name: read_input(spark, input_dir, name) for name in schemas.INPUTS})
+
+
+def stream_input(spark: SparkSession, input_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """One raw input read as a stream of the Parquet files that land in its folder.
+
+    The folder is watched for files named ``<name>.parquet`` or
+    ``<name>*.parquet``; each new file is read once, with the declared schema.
+    """
+    reader = spark.readStream.schema(schemas.INPUTS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(input_dir.rstrip("/"))
