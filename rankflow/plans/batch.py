@@ -128,7 +128,7 @@ def backfill_days(
     store: TableStore,
     first_day: int,
     last_day: int,
-    days_per_run: int = 7,
+    days_per_run: int = 10,
     stop_after_runs: int | None = None,
 ) -> DataFrame:
     """Runs the daily batch for every day of a range, resuming after a stop.

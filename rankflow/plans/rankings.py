@@ -54,7 +54,7 @@ def card_impressions(impressions: DataFrame, first_day: int | None = None, last_
 def titled_cards(impressions: DataFrame, goods_dim: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """Card impressions with the listing title of their day's snapshot; untitled ones dropped."""
     cards = card_impressions(impressions, first_day, last_day)
-    return with_listing_title(cards, date_range(goods_dim, first_day, last_day)).select(
+    return with_listing_title(cards, date_range(goods_dim, first_day, last_day), bound=goods_dim).select(
         "imp_date", "imp_hour", "goods_id", "item_idx", "cid", "title"
     )
 
@@ -75,7 +75,7 @@ def placement_rows(impressions, title_dim, goods_dim, spu_map, first_day=None, l
     Columns: imp_date, cid_title, spu, item_idx, pos.
     """
     rows = mapped_cards(impressions, goods_dim, spu_map, first_day, last_day)
-    rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day))
+    rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day), bound=title_dim)
     return rows.select("imp_date", "cid_title", "spu", "item_idx", one_based_position("item_idx").alias("pos"))
 
 
@@ -100,8 +100,8 @@ def measures_from_partials(
     Each lookup copy multiplies the partial sums exactly as it would the
     raw rows, so summing the result per group equals the row-level join.
     """
-    rows = with_listing_title(partials, date_range(goods_dim, first_day, last_day))
-    rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day))
+    rows = with_listing_title(partials, date_range(goods_dim, first_day, last_day), bound=goods_dim)
+    rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day), bound=title_dim)
     rows = with_spu(rows, spu_map, "title")
     return rows.select("imp_date", "cid_title", "spu", *(["pos"] if by_position else []), "pos_sum", "slots")
 
@@ -162,7 +162,7 @@ def sales_partials(order_lines: DataFrame, first_day=None, last_day=None) -> Dat
 
 def units_from_partials(partials: DataFrame, title_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
     """Per (imp_date, cid_title, spu) unit totals from pre-aggregated paid lines."""
-    rows = with_show_title(partials, closing_snapshot(title_dim, first_day, last_day))
+    rows = with_show_title(partials, closing_snapshot(title_dim, first_day, last_day), bound=title_dim)
     rows = with_spu(rows, spu_map, "product_title", distinct_map=True).where(F.col("spu").isNotNull())
     return rows.groupBy(*GROUP).agg(F.sum("units").alias("tot_product_num"))
 
