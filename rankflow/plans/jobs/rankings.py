@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rankflow.functions.ranks import footrule_normalizer
 from rankflow.operators import aggregates as agg
 from rankflow.operators import filters, lookups, merge
 from rankflow.plans import compare, rankings
@@ -222,3 +223,41 @@ def title_days(spark: SparkSession, input_dir: str) -> DataFrame:
 def distinct_spu_map(spark: SparkSession, input_dir: str) -> DataFrame:
     """The listing-title to family map without repeated entries."""
     return read_inputs(spark, input_dir).spu_map.distinct()
+
+
+# ------------------------------------------------------ reports and windows
+
+
+def placement_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The placement ranking ordered for reading: by day, title, then rank."""
+    return placement_rank(spark, input_dir).orderBy(
+        F.col("imp_date").asc_nulls_first(), F.col("cid_title").asc_nulls_first(), F.col("rank_num").asc()
+    )
+
+
+def collection_report(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The collection ordered by day, title and placement rank, missing ranks first."""
+    return rank_collection(spark, input_dir).orderBy(
+        F.col("imp_date").asc_nulls_first(), F.col("cid_title").asc_nulls_first(), F.col("r1_operation").asc_nulls_first()
+    )
+
+
+def placement_reranked(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The month's placement ranks turned into 1..n per day and title, missing ones imputed first."""
+    return rank_alignment(spark, input_dir).select("imp_date", "cid_title", "spu", "r1")
+
+
+def preference_reranked(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The month's preference ranks re-ranked over all n rows; missing ones get n."""
+    return rank_alignment(spark, input_dir).select("imp_date", "cid_title", "spu", "r1", "r3")
+
+
+def footrule_normalizers(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Per day and title of the month: item count n and the largest footrule floor(n * n / 2)."""
+    n = agg.rank_displacement(rank_alignment(spark, input_dir)).select("imp_date", "cid_title", "n")
+    return n.withColumn("max_distance", footrule_normalizer("n"))
+
+
+def whole_spu_map(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The undated listing-title to family map, read whole, repeats included."""
+    return read_inputs(spark, input_dir).spu_map

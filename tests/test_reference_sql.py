@@ -32,6 +32,12 @@ JOBS = {
     "filter_any_rank": rankings.shown_or_sold_rows,
     "filter_coalesced_key": rankings.collection_day_as_written,
     "scalar_impute_rank": rankings.imputed_ranks,
+    "scalar_footrule_normalizer": rankings.footrule_normalizers,
+    "scan_full_table": rankings.whole_spu_map,
+    "window_rerank_imputed": rankings.placement_reranked,
+    "window_rerank_conditional": rankings.preference_reranked,
+    "sort_by_group_rank": rankings.placement_report,
+    "sort_by_ordinal": rankings.collection_report,
     "scan_day_partition": steps.order_lines_of_day,
     "scan_day_hours": steps.impressions_of_day,
     "scan_closing_snapshot": steps.closing_snapshots,
