@@ -10,6 +10,7 @@ same store, so a stopped run resumes where it stopped.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -80,10 +81,17 @@ def store_collection(spark: SparkSession, store: TableStore, days: Iterable[int]
 
 
 def publish_days(spark: SparkSession, inputs: Inputs, store: TableStore, days: Iterable[int]) -> None:
-    """Stores the three rankings of the days, then the collection built from them."""
+    """Stores the three rankings of the days, then the collection built from them.
+
+    The three rankings read different inputs and write different tables, so
+    their jobs are submitted together and share the cluster; the collection
+    starts only after all three are stored.
+    """
     days = sorted(set(int(d) for d in days))
-    for table in RANKINGS:
-        store_rankings(spark, inputs, store, table, days)
+    with ThreadPoolExecutor(max_workers=len(RANKINGS)) as pool:
+        stored = [pool.submit(store_rankings, spark, inputs, store, table, days) for table in RANKINGS]
+        for done in stored:
+            done.result()
     store_collection(spark, store, days)
 
 
