@@ -19,7 +19,7 @@ exactly as it would multiply the raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankflow import schemas
@@ -28,7 +28,7 @@ from rankflow.functions.parsing import content_id, one_based_position
 from rankflow.operators.aggregates import DAY_TITLE, GROUP, weighted_position
 from rankflow.operators.filters import impression_events, paid_same_day, ranked_preferences
 from rankflow.operators.lookups import with_listing_title, with_show_title, with_spu
-from rankflow.operators.ranking import rank_ascending, rank_descending, rank_within
+from rankflow.operators.ranking import rank_ascending, rank_descending
 from rankflow.sources.scans import closing_snapshot, date_range, hour_range
 
 
@@ -201,13 +201,35 @@ def ranked_preference_rows(preferences: DataFrame, first_day=None, last_day=None
     )
 
 
+# Most copies of one preference row expanded by a single output row.
+COPY_CHUNK = 100_000
+
+
 def preference_from_rows(rows: DataFrame) -> DataFrame:
-    """Ranks preference rows per (imp_date, prefer_type, prefer_name) by grade."""
-    ranked = rank_within(
-        rows,
-        PREFERENCE_GROUP,
-        [F.col("grade").desc_nulls_last(), F.col("spu").asc_nulls_first()],
+    """Ranks preference rows per (imp_date, prefer_type, prefer_name) by grade.
+
+    Rows equal in every output column are interchangeable, so they are
+    counted first and ranked as one key: the window then orders distinct
+    (grade, spu) keys, not raw rows, and a key's copies take the next
+    ``copies`` rank numbers. Copies are expanded in chunks of at most
+    COPY_CHUNK that are spread over tasks, so even a key repeated across a
+    third of the input never lands in one task or one array.
+    """
+    keys = [*PREFERENCE_GROUP, "spu", "grade"]
+    counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
+    earlier = (
+        Window.partitionBy(*PREFERENCE_GROUP)
+        .orderBy(F.col("grade").desc_nulls_last(), F.col("spu").asc_nulls_first())
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
+    placed = counted.withColumn("before", F.coalesce(F.sum("copies").over(earlier), F.lit(0)).cast("long"))
+    chunk = F.lit(COPY_CHUNK).cast("long")
+    chunks = placed.withColumn(
+        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / chunk).cast("long")))
+    ).repartition("imp_date", "prefer_type", "prefer_name", "spu", "chunk")
+    first = F.col("before") + F.col("chunk") * chunk + 1
+    last = F.least(F.col("before") + F.col("copies"), F.col("before") + (F.col("chunk") + 1) * chunk)
+    ranked = chunks.withColumn("rank_num", F.explode(F.sequence(first, last)))
     return ranked.select(*schemas.result_columns("preference_rank"))
 
 

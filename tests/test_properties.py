@@ -90,3 +90,18 @@ def test_footrule_above_one_and_single_item(spark):
     got = {r.cid_title: r for r in compare.footrule_distance(df).collect()}
     assert got["T"].r1_r2 == 1.25
     assert got["U"].r1_r2 is None
+
+
+def test_many_copies_expand_in_chunks(spark, monkeypatch):
+    monkeypatch.setattr(rankings, "COPY_CHUNK", 3)
+    data = [(20251101, "video_interest", "A", "s1", 0.5, "m")] * 10 + [
+        (20251101, "video_interest", "A", "s0", 0.9, "m"),
+        (20251101, "video_interest", "A", "s2", None, "m"),
+    ]
+    ranked = rankings.preference_rank(spark.createDataFrame(data, schemas.PREFERENCES)).collect()
+    by_spu = {}
+    for r in ranked:
+        by_spu.setdefault(r.spu, []).append(r.rank_num)
+    assert by_spu["s0"] == [1]
+    assert sorted(by_spu["s1"]) == list(range(2, 12))
+    assert by_spu["s2"] == [12]
