@@ -224,12 +224,15 @@ def preference_from_rows(rows: DataFrame) -> DataFrame:
     )
     placed = counted.withColumn("before", F.coalesce(F.sum("copies").over(earlier), F.lit(0)).cast("long"))
     chunk = F.lit(COPY_CHUNK).cast("long")
-    chunks = placed.withColumn(
-        "chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / chunk).cast("long")))
-    ).repartition("imp_date", "prefer_type", "prefer_name", "spu", "chunk")
+    single = placed.where(F.col("copies") <= chunk).withColumn("chunk", F.lit(0).cast("long"))
+    many = (
+        placed.where(F.col("copies") > chunk)
+        .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / chunk).cast("long"))))
+        .repartition("imp_date", "prefer_type", "prefer_name", "spu", "chunk")
+    )
     first = F.col("before") + F.col("chunk") * chunk + 1
     last = F.least(F.col("before") + F.col("copies"), F.col("before") + (F.col("chunk") + 1) * chunk)
-    ranked = chunks.withColumn("rank_num", F.explode(F.sequence(first, last)))
+    ranked = single.unionByName(many).withColumn("rank_num", F.explode(F.sequence(first, last)))
     return ranked.select(*schemas.result_columns("preference_rank"))
 
 
