@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from rankflow.llm.decontaminate import item_windows, match_passages, words_hit
 from rankflow.llm.mixing import capped_targets, mix_to_targets, word_count
+from rankflow.llm.near_duplicates import near_duplicate_groups
+from rankflow.llm.repeats import remove_repeats
 from rankflow.llm.shards import row_size, shard_by_bytes
 from rankflow.llm.store import stored
+from rankflow.llm.vectors import near_duplicate_vectors
+from rankflow.llm.word_classes import fit_classes, score_texts
 from rankflow.sources.tables import input_path
 
 
@@ -64,3 +68,37 @@ def document_shards(spark: SparkSession, input_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def language_scores(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's probability under a class-based model that a fifth of the documents is held out of."""
+    docs = table(spark, input_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    model = fit_classes(docs.where(~held_out))
+    return score_texts(model, docs).select(
+        F.col("id").alias("doc_id"),
+        F.expr("crc32(cast(id as string)) % 5 = 1").alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def document_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Near-duplicate documents: sets of three-word sequences that share 85 per cent."""
+    groups = near_duplicate_groups(table(spark, input_dir, "documents"), shingle=3, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def vector_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Near-duplicate embeddings of one label, at a cosine of 0.98 or more."""
+    groups = near_duplicate_vectors(table(spark, input_dir, "embeddings"), cosine=0.98)
+    return groups.select(F.col("id").alias("vec_id"), "n_links", "component_id", (F.col("id") == F.col("component_id")).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 words that an earlier one has."""
+    left = remove_repeats(table(spark, input_dir, "documents"), width=50)
+    return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
