@@ -15,6 +15,7 @@ from rankflow.llm.near_duplicates import near_duplicate_groups
 from rankflow.llm.repeats import remove_repeats
 from rankflow.llm.shards import row_size, shard_by_bytes
 from rankflow.llm.store import stored
+from rankflow.llm.toxicity import fit_severity, grade_severity
 from rankflow.llm.vectors import near_duplicate_vectors
 from rankflow.llm.word_classes import fit_classes, score_texts
 from rankflow.sources.tables import input_path
@@ -102,3 +103,10 @@ def repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
     """What is left of each document without passages of 50 words that an earlier one has."""
     left = remove_repeats(table(spark, input_dir, "documents"), width=50)
     return left.select(F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_severity(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How toxic each document is, by a model of the labelled ones."""
+    docs = table(spark, input_dir, "documents")
+    labelled = docs.select("doc_id", "text").join(table(spark, input_dir, "labels").select("doc_id", "toxic"), "doc_id")
+    return grade_severity(fit_severity(labelled), docs).withColumnRenamed("id", "doc_id")

@@ -4,11 +4,14 @@ One hash of each word shingle serves all signature positions: its leading
 bits choose a bin, and a bin keeps its smallest hash. Empty bins copy a full
 one chosen by a fixed random order of bins for each (optimal densification).
 Bands of the signature are buckets. In a bucket every document is compared
-with one centre only, so a bucket of n documents gives n - 1 pairs. Further
-rounds choose new centres, and go on only in buckets whose documents are
-still in different groups. Documents that stay apart from their bucket's
-main group are at last compared with everything else in it, so that no pair
-that meets in a bucket is missed. Each pair is confirmed on the full sets.
+with one centre only, so a bucket of n documents gives at most n - 1 pairs.
+
+The centre is the document that meets the most others over all its buckets:
+of many edited copies, that is the one closest to what they share. Copies that
+resemble each other but not the centre also share what sets them apart from
+it, and so meet in smaller buckets of their own. Buckets whose documents are
+still in different groups choose their next centre, for a few rounds. Each
+pair is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.llm.components import connected_components
@@ -27,7 +30,7 @@ from rankflow.llm.store import stored
 #: 32 bands of 4 bins: of pairs at similarity 0.8, about 1 in 20 million is missed; at 0.85, 1 in 10 billion.
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-STAR_ROUNDS = 3
+CENTRES = 4
 #: For each bin, the order in which it looks for a full one.
 ORDERS = np.argsort(mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 
@@ -105,10 +108,10 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, percent: int, id_column
     # equal sets are one node: the smallest document that has the set
     nodes = stored(sketches.where("n > 0").groupBy("n", "x", "y").agg(F.min_by(F.struct("id", "bands"), "id").alias("first")).select("n", "x", "y", "first.id", "first.bands"))
     in_bands = nodes.select("id", "n", F.explode("bands").alias("key"))
-    shared = in_bands.groupBy("key").agg(F.count("*").alias("k")).where("k > 1").drop("k")
+    shared = in_bands.groupBy("key").agg(F.count("*").alias("k")).where("k > 1")
     buckets = stored(in_bands.join(shared, "key"))
 
-    links = _links(nodes, texts, buckets, shingle, percent)
+    links = _links(texts, buckets, shingle, percent)
     same_set = sketches.where("n > 0").join(nodes.select("n", "x", "y", F.col("id").alias("node")), ["n", "x", "y"])
     repeated = sketches.groupBy("id").agg(F.count("*").alias("k")).where("k > 1").drop("k")
     copies = same_set.where("id <> node").join(repeated, "id", "left_semi").select(F.col("id").alias("a"), F.col("node").alias("b"))
@@ -122,34 +125,29 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, percent: int, id_column
     )
 
 
-def _links(nodes: DataFrame, texts: DataFrame, buckets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Confirmed links that connect all documents which the buckets can connect."""
-    open_ = buckets.withColumn("group", F.col("id"))
+def _links(texts: DataFrame, buckets: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Confirmed links between documents and the centres of their buckets."""
+    met = buckets.groupBy("id").agg(F.sum("k").alias("met"))
+    open_ = stored(buckets.join(met, "id").select("key", "id", "n", "met", F.col("id").alias("group")))
     tried = links = None
-    for round_ in range(STAR_ROUNDS + 1):
-        if round_ < STAR_ROUNDS:
-            # one random order of documents per round, so that a group's buckets share their centre
-            order = F.struct(F.xxhash64("id", F.lit(round_)), "id", "n", "group")
-            centre = open_.groupBy("key").agg(F.min(order).alias("c")).select("key", "c.id", "c.n", "c.group")
-        else:
-            main = open_.groupBy("key", "group").agg(F.count("*").alias("k")).groupBy("key").agg(F.max_by("group", F.struct("k", "group")).alias("main"))
-            centre = open_.join(main, "key").where("group <> main").select("key", "id", "n", "group")
-        other = centre.select("key", *(F.col(c).alias(f"c_{c}") for c in ("id", "n", "group")))
-        sizes = F.greatest("n", "c_n") * percent <= F.least("n", "c_n") * 100
-        pairs = open_.join(other, "key").where((F.col("group") != F.col("c_group")) & sizes)
-        pairs = pairs.select(F.least("id", "c_id").alias("a"), F.greatest("id", "c_id").alias("b")).distinct()
+    for round_ in range(CENTRES):
+        order = F.struct(-F.col("met"), F.col("id"))
+        centres = open_.groupBy("key").agg(F.min_by(F.struct("id", "n", "group"), order).alias("c"))
+        beside = open_.join(centres, "key").where("id <> c.id")
+        sizes = F.greatest("n", "c.n") * percent <= F.least("n", "c.n") * 100
+        pairs = beside.where((F.col("group") != F.col("c.group")) & sizes)
+        pairs = pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
         pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
         tried = pairs if tried is None else tried.union(pairs)
         new = stored(_confirm(pairs, texts, shingle, percent))
         links = new if links is None else links.union(new)
-        if round_ == STAR_ROUNDS:
-            return links
+        if round_ == CENTRES - 1:
+            break
+        # a centre has met its whole bucket; the rest goes on where it is not yet one group
         found = connected_components(links)
-        grouped = buckets.join(found, "id", "left").select("key", "id", "n", F.coalesce("component", "id").alias("group"))
-        apart = grouped.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h")
-        open_ = stored(grouped.join(apart.select("key"), "key"))
-        if open_.isEmpty():
-            return links
+        rest = beside.drop("group", "c").join(found, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
+        apart = rest.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
+        open_ = stored(rest.join(apart, "key"))
     return links
 
 
