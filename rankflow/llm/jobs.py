@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm.decontaminate import item_windows, match_passages, words_hit
+from rankflow.llm.html_text import render_pages
 from rankflow.llm.mixing import capped_targets, mix_to_targets, word_count
 from rankflow.llm.near_duplicates import near_duplicate_groups
 from rankflow.llm.repeats import remove_repeats
@@ -110,3 +111,8 @@ def document_severity(spark: SparkSession, input_dir: str) -> DataFrame:
     docs = table(spark, input_dir, "documents")
     labelled = docs.select("doc_id", "text").join(table(spark, input_dir, "labels").select("doc_id", "toxic"), "doc_id")
     return grade_severity(fit_severity(labelled), docs).withColumnRenamed("id", "doc_id")
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The visible text of every web page."""
+    return render_pages(table(spark, input_dir, "pages")).select("page_id", "url", "text")
