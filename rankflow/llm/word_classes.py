@@ -34,7 +34,6 @@ OWN_SHARE = 1 / 8192
 COMMON_SHARE = 1e-6
 #: Distinct words that one task counts before it hands them on.
 HELD_WORDS = 400_000
-BLOCKS = 8
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -86,12 +85,11 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-def _transitions(units: int, classes: np.ndarray, k: int, blocks: int):
-    """Per task and block of units: how often each class stands before and after each unit."""
+def _neighbours(units: int, classes: np.ndarray, k: int):
+    """Per task: how often each class stands before and after each unit, and each unit after itself."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        before, after = np.zeros(units * k, np.int64), np.zeros(units * k, np.int64)
-        itself, between = np.zeros(units, np.int64), np.zeros(k * k, np.int64)
+        before, after, itself = (np.zeros(n, np.int64) for n in (units * k, units * k, units))
         for batch in batches:
             # every text follows an end, which is unit 0
             ids = np.concatenate([np.frombuffer(b"\0\0" + u, np.uint16) for u in batch["units"]]).astype(np.int64)
@@ -99,59 +97,61 @@ def _transitions(units: int, classes: np.ndarray, k: int, blocks: int):
             real = np.ones(len(ids), bool)
             real[starts] = False
             left, right = ids[:-1][real[1:]], ids[1:][real[1:]]
-            a, b = classes[left], classes[right]
-            between += np.bincount(a * k + b, minlength=k * k)
             same = left == right
             itself += np.bincount(left[same], minlength=units)
-            before += np.bincount(right[~same] * k + a[~same], minlength=units * k)
-            after += np.bincount(left[~same] * k + b[~same], minlength=units * k)
-        for block in range(blocks):
-            own = slice(block, None, blocks)
-            parts = (between, before.reshape(-1, k)[own], after.reshape(-1, k)[own], itself[own])
-            yield pd.DataFrame({"block": [block], "counts": [b"".join(p.tobytes() for p in parts)]})
+            left, right = left[~same], right[~same]
+            before += np.bincount(right * k + classes[left], minlength=units * k)
+            after += np.bincount(left * k + classes[right], minlength=units * k)
+        alone = np.zeros(units * k, np.int64)
+        alone[np.arange(units) * k + classes] = itself
+        at = np.flatnonzero(before + after + alone)
+        yield pd.DataFrame({"at": at, "before": before[at], "after": after[at], "itself": alone[at]})
 
     return run
 
 
+def _count_neighbours(encoded: DataFrame, units: int, classes: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """The sums of ``_neighbours`` over all text, and how often each class follows each."""
+    counted = encoded.mapInPandas(_neighbours(units, classes, k), "at long, before long, after long, itself long")
+    rows = counted.groupBy("at").agg(*(F.sum(c).alias(c) for c in ("before", "after", "itself"))).toPandas()
+    before, after, itself = np.zeros((3, units * k))
+    for name, into in (("before", before), ("after", after), ("itself", itself)):
+        into[rows["at"].to_numpy(int)] = rows[name]
+    before, after, itself = before.reshape(-1, k), after.reshape(-1, k), itself.reshape(-1, k)
+    between = np.zeros((k, k))
+    np.add.at(between, classes, after + itself)
+    return before, after, itself.sum(1), between
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
-def _exchange(units: int, classes: np.ndarray, k: int, blocks: int):
-    """Moves each unit of a block to the class that gives the greatest likelihood."""
-
-    def run(rows: pd.DataFrame) -> pd.DataFrame:
-        block = int(rows["block"].iloc[0])
-        total = sum(np.frombuffer(c, np.int64) for c in rows["counts"])
-        own = np.arange(units)[block::blocks]
-        between, before, after, itself = np.split(total, np.cumsum([k * k, len(own) * k, len(own) * k]))
-        m, before, after = between.reshape(k, k).astype(float), before.reshape(-1, k), after.reshape(-1, k)
-        rows_, columns = m.sum(1), m.sum(0)
-        moved = classes[own].copy()
-        every = np.arange(k)
-        for i in np.argsort(-(before.sum(1) + itself), kind="stable"):
-            l, r, s, a = before[i].astype(float), after[i].astype(float), float(itself[i]), moved[i]  # noqa: E741
-            if not l.any() and not r.any():
-                continue
-            m[:, a] -= l
-            m[a] -= r
-            m[a, a] -= s
-            rows_[a] -= r.sum() + s
-            columns[a] -= l.sum() + s
-            both = m[every, every]
-            gain = (_xlogx(m + l[:, None]) - _xlogx(m)).sum(0) + (_xlogx(m + r) - _xlogx(m)).sum(1)
-            gain += _xlogx(both + l + r + s) - _xlogx(both + l) - _xlogx(both + r) + _xlogx(both)
-            gain -= _xlogx(rows_ + r.sum() + s) - _xlogx(rows_) + _xlogx(columns + l.sum() + s) - _xlogx(columns)
-            b = int(np.argmax(gain))
-            m[:, b] += l
-            m[b] += r
-            m[b, b] += s
-            rows_[b] += r.sum() + s
-            columns[b] += l.sum() + s
-            moved[i] = b
-        return pd.DataFrame({"unit": own, "class": moved})
-
-    return run
+def _shift(m: np.ndarray, first: np.ndarray, second: np.ndarray, to: int, ahead: np.ndarray, behind: np.ndarray, alone: float) -> None:
+    """Adds a unit's neighbours to the counts of a class."""
+    m[:, to] += ahead
+    m[to] += behind
+    m[to, to] += alone
+    first[to] += behind.sum() + alone
+    second[to] += ahead.sum() + alone
+
+
+def _exchange(classes: np.ndarray, before: np.ndarray, after: np.ndarray, itself: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Moves each unit, the most frequent first, to the class that gives the greatest likelihood."""
+    moved, every = classes.copy(), np.arange(len(m))
+    first, second = m.sum(1), m.sum(0)
+    for unit in np.argsort(-(before.sum(1) + itself), kind="stable"):
+        ahead, behind, alone, old = before[unit], after[unit], itself[unit], moved[unit]
+        if not ahead.any() and not behind.any():
+            continue
+        _shift(m, first, second, old, -ahead, -behind, -alone)
+        both = m[every, every]
+        gain = (_xlogx(m + ahead[:, None]) - _xlogx(m)).sum(0) + (_xlogx(m + behind) - _xlogx(m)).sum(1)
+        gain += _xlogx(both + ahead + behind + alone) - _xlogx(both + ahead) - _xlogx(both + behind) + _xlogx(both)
+        gain -= _xlogx(first + behind.sum() + alone) - _xlogx(first) + _xlogx(second + ahead.sum() + alone) - _xlogx(second)
+        moved[unit] = np.argmax(gain)
+        _shift(m, first, second, moved[unit], ahead, behind, alone)
+    return moved
 
 
 def fit_classes(texts: DataFrame, text: str = "text", classes: int = 64, rounds: int = 6) -> ClassModel:
@@ -186,29 +186,15 @@ def fit_classes(texts: DataFrame, text: str = "text", classes: int = 64, rounds:
     encoded = stored(texts.mapInPandas(encode, "units binary"))
     place = np.arange(len(units)) % classes
     for _ in range(rounds):
-        counts = encoded.mapInPandas(_transitions(len(units), place, classes, BLOCKS), "block int, counts binary")
-        moves = counts.groupBy("block").applyInPandas(_exchange(len(units), place, classes, BLOCKS), "unit int, class int").collect()
-        after = place.copy()
-        for move in moves:
-            after[move["unit"]] = move["class"]
+        after = _exchange(place, *_count_neighbours(encoded, len(units), place, classes))
         if (after == place).all():
             break
         place = after
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in _transitions(len(units), place, classes, len(units))(batches):
-            between = np.frombuffer(part["counts"].iloc[0], np.int64)[: classes * classes]
-            yield pd.DataFrame({"pair": np.arange(len(between)), "n": between})
-            return
-
-    between = np.zeros(classes * classes)
-    for row in encoded.mapInPandas(pairs, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).collect():
-        between[row.pair] = row.n
+    between = _count_neighbours(encoded, len(units), place, classes)[-1]
     emitted, types = np.zeros(classes), np.zeros(classes)
     for row in vocabulary.mapInPandas(sizes, "unit int, n long, types long").groupBy("unit").agg(F.sum("n").alias("n"), F.sum("types").alias("types")).collect():
         emitted[place[row.unit]] += row.n
         types[place[row.unit]] += row.types
-    between = between.reshape(classes, classes)
     alone = (emitted + 0.5) / (emitted.sum() + 0.5 * classes)
     # transitions lean on the class alone where few were seen; in each class, one unseen word has half a count
     step = np.log10((between + 5 * alone) / (between.sum(1, keepdims=True) + 5)) - np.log10(emitted + 0.5 * (types + 1))
