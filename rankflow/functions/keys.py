@@ -26,4 +26,4 @@ def day_hour_bounds(first_day: int, last_day: int) -> tuple[int, int]:
     A range on the raw hour column prunes hour partitions and pushes into
     the Parquet reader, which an expression on it would not.
     """
-    return int(first_day) * 100, int(last_day) * 100 + 99
+    return int(first_day) * 100, int(last_day) * 100 + CLOSING_HOUR

@@ -1,98 +1,46 @@
 """Dimension lookups: show title, listing title and product family.
 
-All are equi-joins with plain ``=``, so NULL keys never match. A dimension is
-broadcast only after its row count has been checked against a bound; past
-the bound the join is left to Spark's shuffle join, whose skewed partitions
-adaptive execution splits.
+All are equi-joins with plain ``=``, so NULL keys never match. How a dimension
+is joined is left to Spark, which knows the measured size of the filtered
+table at run time: it broadcasts a small one, and splits the skewed partitions
+of a shuffle join.
 """
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.functions.ranks import spu_or_title
 
-# Largest dimension, in rows, that may be shipped whole to every task.
-BROADCAST_MAX_ROWS = 1_000_000
-
-# Row counts of dimension sources already checked in this process, by plan,
-# reused for a few minutes so that a run over many days counts each source once.
-_CHECKED: dict[int, tuple[float, int]] = {}
-CHECK_TTL_SECONDS = 600.0
-
-
-def _bounded_count(source: DataFrame, max_rows: int) -> int:
-    key = hash((source.semanticHash(), max_rows))
-    now = time.monotonic()
-    hit = _CHECKED.get(key)
-    if hit is not None and now - hit[0] < CHECK_TTL_SECONDS:
-        return hit[1]
-    seen = source.limit(max_rows + 1).count()
-    _CHECKED[key] = (now, seen)
-    return seen
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
-    """``dim`` with a broadcast hint if it provably has at most ``max_rows`` rows.
-
-    The proof is a count of ``bound`` (a table ``dim`` is filtered and
-    projected from, so it has at least as many rows) or of ``dim`` itself;
-    counting stops once the limit is passed. Past the limit the join is left
-    to a shuffle, whose skewed partitions adaptive execution splits.
-    """
-    if dim.isStreaming:
-        return dim
-    source = bound if bound is not None and not bound.isStreaming else dim
-    return F.broadcast(dim) if _bounded_count(source, max_rows) <= max_rows else dim
-
 
-def with_show_title(
-    facts: DataFrame, snapshot: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None
-) -> DataFrame:
+def with_show_title(facts: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Adds ``cid_title`` from the day's closing snapshot, matched on (imp_date, cid).
 
     Each matching snapshot row gives a copy of the fact; facts without a
     match, or with a NULL cid, stay once with a NULL title.
     """
-    snap = broadcast_if_small(
-        snapshot.select(F.col("imp_date").alias("_snap_day"), F.col("cid").alias("_snap_cid"), F.col("b_title").alias("cid_title")),
-        max_rows,
-        bound,
+    snap = snapshot.select(
+        F.col("imp_date").alias("_snap_day"), F.col("cid").alias("_snap_cid"), F.col("b_title").alias("cid_title")
     )
     cond = (F.col("imp_date") == F.col("_snap_day")) & (F.col("cid") == F.col("_snap_cid"))
     return facts.join(snap, cond, "left").drop("_snap_day", "_snap_cid")
 
 
-def with_listing_title(
-    facts: DataFrame, goods_dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, bound: DataFrame | None = None
-) -> DataFrame:
+def with_listing_title(facts: DataFrame, goods_dim: DataFrame) -> DataFrame:
     """Adds ``title`` from the same day's listing snapshot, matched on (imp_date, goods_id).
 
     Snapshot rows without a title are ignored and facts without a titled
     row are dropped; a repeated snapshot row multiplies the fact.
     """
-    goods = broadcast_if_small(
-        goods_dim.where(F.col("title").isNotNull()).select(
-            F.col("imp_date").alias("_g_day"), F.col("goods_id").alias("_g_id"), "title"
-        ),
-        max_rows,
-        bound,
+    goods = goods_dim.where(F.col("title").isNotNull()).select(
+        F.col("imp_date").alias("_g_day"), F.col("goods_id").alias("_g_id"), "title"
     )
     cond = (F.col("imp_date") == F.col("_g_day")) & (F.col("goods_id") == F.col("_g_id"))
     return facts.join(goods, cond, "inner").drop("_g_day", "_g_id")
 
 
-def with_spu(
-    facts: DataFrame,
-    spu_map: DataFrame,
-    title_column: str,
-    distinct_map: bool = False,
-    max_rows: int = BROADCAST_MAX_ROWS,
-    bound: DataFrame | None = None,
-) -> DataFrame:
+def with_spu(facts: DataFrame, spu_map: DataFrame, title_column: str, distinct_map: bool = False) -> DataFrame:
     """Adds ``spu_title`` and ``spu`` by looking the listing title up in the map.
 
     Every map row with ``product_title`` equal to the title gives a copy; with
@@ -102,6 +50,5 @@ def with_spu(
     mapping = spu_map.select("spu_title", F.col("product_title").alias("_p_title"))
     if distinct_map:
         mapping = mapping.distinct()
-    mapping = broadcast_if_small(mapping, max_rows, spu_map if bound is None else bound)
     joined = facts.join(mapping, F.col(title_column) == F.col("_p_title"), "left").drop("_p_title")
     return joined.withColumn("spu", spu_or_title("spu_title", title_column))

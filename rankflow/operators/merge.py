@@ -41,18 +41,26 @@ def anchored_merge(merged: DataFrame, preference: DataFrame, keep_type: bool = F
     ``prefer_name`` stands for the title. The sales side's keys take no part,
     so an item sold and recommended but not placed gives two rows, and a
     name under both preference types gives one row per type.
+
+    Items sold but not placed have no key here and match nothing. ``a_spread``
+    deals them over all partitions, where NULL keys would meet in one.
     """
+    placed = F.col("a_date").isNotNull() & F.col("a_title").isNotNull() & F.col("a_spu").isNotNull()
+    other_keys = F.xxhash64("a_title", "a_spu", "b_date", "b_title", "b_spu")
+    merged = merged.withColumn("a_spread", F.when(placed, F.lit(0).cast("long")).otherwise(other_keys))
     c = preference.select(
         F.col("imp_date").alias("c_date"),
         F.col("prefer_name").alias("c_title"),
         F.col("spu").alias("c_spu"),
         F.col("rank_num").alias("r3_recommendation"),
         F.col("prefer_type"),
+        F.lit(0).cast("long").alias("c_spread"),
     )
     cond = (
         (F.col("a_date") == F.col("c_date"))
         & (F.col("a_title") == F.col("c_title"))
         & (F.col("a_spu") == F.col("c_spu"))
+        & (F.col("a_spread") == F.col("c_spread"))
     )
     joined = merged.join(c, cond, "full")
     cols = [

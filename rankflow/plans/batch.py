@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -202,8 +202,13 @@ def affected_days(changes: ChangedInputs) -> dict[str, list[int]]:
 def late_day_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, changes: ChangedInputs) -> DataFrame:
     """Recomputes exactly the stored partitions that late input affects.
 
-    Returns one row per rewritten partition: (table_name, imp_date).
+    A changed family map affects every stored day; unless ``changes`` names
+    them, they are taken from the tables. Returns one row per rewritten
+    partition: (table_name, imp_date).
     """
+    if changes.spu_map_changed and not changes.stored_days:
+        tables = [t for t in (*RANKINGS, COLLECTION) if spark.catalog.tableExists(f"{store.database}.{t}")]
+        changes = replace(changes, stored_days=tuple({d for t in tables for d in stored_days(spark, store, t)}))
     plan = affected_days(changes)
     for table in RANKINGS:
         if plan[table]:

@@ -1,7 +1,7 @@
 """Jobs that compute the rankings, their comparison and every step in between.
 
 Each takes ``(spark, input_dir)``, reads the raw tables and returns a lazy
-DataFrame; nothing is collected.
+DataFrame. The four daily jobs store their result first; only days are collected.
 """
 
 from __future__ import annotations
@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from rankflow.functions.ranks import footrule_normalizer
 from rankflow.operators import aggregates as agg
 from rankflow.operators import filters, lookups, merge
-from rankflow.plans import compare, rankings
+from rankflow.plans import batch, compare, rankings
 from rankflow.plans.jobs import DEFAULT_RUN
+from rankflow.sinks.day_tables import TableStore, create_day_table, fresh_store, read_day_table
 from rankflow.sources.tables import Inputs, read_inputs
 
 
@@ -38,27 +39,48 @@ def _month_collection(i: Inputs) -> DataFrame:
 # ------------------------------------------------------------ the pipeline
 
 
+def _store_ranking(spark: SparkSession, i: Inputs, store: TableStore, table: str) -> list[int]:
+    """Computes and stores a ranking for every day its input holds; returns the days."""
+    source, day = {
+        "placement_rank": (i.impressions, F.floor(F.col("imp_hour") / 100)),
+        "sales_rank": (i.order_lines, F.col("imp_date")),
+        "preference_rank": (i.preferences, F.col("imp_date")),
+    }[table]
+    days = [int(r[0]) for r in source.select(day.alias("day")).distinct().where("day is not null").collect()]
+    batch.store_rankings(spark, i, store, table, days)
+    return days
+
+
+def _stored_ranking(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    store = fresh_store(spark)
+    create_day_table(spark, store, table)
+    _store_ranking(spark, read_inputs(spark, input_dir), store, table)
+    return read_day_table(spark, store, table)
+
+
 def placement_rank(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Daily SPU rank per show title by mean display position, every day."""
-    i = read_inputs(spark, input_dir)
-    return rankings.placement_rank(i.impressions, i.title_dim, i.goods_dim, i.spu_map)
+    """Stores the daily SPU rank per show title by mean display position, every day, and reads it back."""
+    return _stored_ranking(spark, input_dir, "placement_rank")
 
 
 def sales_rank(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Daily SPU rank per show title by units paid that day, every day."""
-    i = read_inputs(spark, input_dir)
-    return rankings.sales_rank(i.order_lines, i.title_dim, i.spu_map)
+    """Stores the daily SPU rank per show title by units paid that day, every day, and reads it back."""
+    return _stored_ranking(spark, input_dir, "sales_rank")
 
 
 def preference_rank(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Daily SPU rank per show or franchise by recommender grade, every day."""
-    i = read_inputs(spark, input_dir)
-    return rankings.preference_rank(i.preferences)
+    """Stores the daily SPU rank per show or franchise by recommender grade, every day, and reads it back."""
+    return _stored_ranking(spark, input_dir, "preference_rank")
 
 
 def rank_collection(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The three ranks side by side, every day."""
-    return collection_of(read_inputs(spark, input_dir))
+    """Stores the three rankings, then the collection built from them, every day, and reads it back."""
+    i, store = read_inputs(spark, input_dir), fresh_store(spark)
+    for table in (*batch.RANKINGS, batch.COLLECTION):
+        create_day_table(spark, store, table)
+    days = {day for table in batch.RANKINGS for day in _store_ranking(spark, i, store, table)}
+    batch.store_collection(spark, store, days)
+    return read_day_table(spark, store, batch.COLLECTION)
 
 
 def rank_alignment(spark: SparkSession, input_dir: str) -> DataFrame:

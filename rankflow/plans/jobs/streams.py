@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankflow.sinks.day_tables import fresh_store, read_day_table
+from rankflow.sinks.day_tables import create_day_table, fresh_store, read_day_table
 from rankflow.sources.tables import read_input, stream_input
 from rankflow.streaming.rankings import Dimensions, footrule_stream, placement_stream, sales_stream
 
@@ -25,6 +25,7 @@ def _dims(spark: SparkSession, input_dir: str) -> Dimensions:
 def streamed_placement(spark: SparkSession, input_dir: str) -> DataFrame:
     """The placement ranking kept current from the streamed impression log."""
     store = fresh_store(spark)
+    create_day_table(spark, store, "placement_rank")
     impressions = stream_input(spark, input_dir, "impressions", max_files_per_trigger=1)
     placement_stream(spark, impressions, _dims(spark, input_dir), store, available_now=True).finish()
     return read_day_table(spark, store, "placement_rank")
@@ -33,6 +34,7 @@ def streamed_placement(spark: SparkSession, input_dir: str) -> DataFrame:
 def streamed_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sales ranking kept current from streamed paid order lines."""
     store = fresh_store(spark)
+    create_day_table(spark, store, "sales_rank")
     lines = stream_input(spark, input_dir, "order_lines", max_files_per_trigger=1)
     sales_stream(spark, lines, _dims(spark, input_dir), store, available_now=True).finish()
     return read_day_table(spark, store, "sales_rank")
@@ -41,6 +43,7 @@ def streamed_sales(spark: SparkSession, input_dir: str) -> DataFrame:
 def streamed_footrule(spark: SparkSession, input_dir: str) -> DataFrame:
     """Daily footrule distances kept current from the three streamed inputs."""
     store = fresh_store(spark)
+    create_day_table(spark, store, "footrule_distance")
     stream = footrule_stream(
         spark,
         stream_input(spark, input_dir, "impressions", max_files_per_trigger=1),

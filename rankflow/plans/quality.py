@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from rankflow.functions.keys import hour_to_day
 from rankflow.operators.filters import impression_events, not_null
-from rankflow.operators.lookups import broadcast_if_small
 from rankflow.plans.rankings import card_impressions
 from rankflow.sinks.day_tables import TableStore
 from rankflow.sources.scans import closing_snapshot
@@ -40,11 +39,9 @@ def unmapped_listing_titles(impressions: DataFrame, goods_dim: DataFrame, spu_ma
     impressions joined to that title (a repeated snapshot row counts twice).
     """
     shown = card_impressions(impressions).groupBy("imp_date", "goods_id").agg(F.count(F.lit(1)).alias("n"))
-    goods = broadcast_if_small(
-        not_null(goods_dim, "title").select(F.col("imp_date").alias("_d"), F.col("goods_id").alias("_g"), "title")
-    )
+    goods = not_null(goods_dim, "title").select(F.col("imp_date").alias("_d"), F.col("goods_id").alias("_g"), "title")
     titled = shown.join(goods, (F.col("imp_date") == F.col("_d")) & (F.col("goods_id") == F.col("_g")), "inner")
-    mapped = broadcast_if_small(spu_map.select(F.col("product_title").alias("_p")).distinct())
+    mapped = spu_map.select(F.col("product_title").alias("_p")).distinct()
     unmapped = titled.join(mapped, F.col("title") == F.col("_p"), "left_anti")
     per_listing = unmapped.groupBy("title", "goods_id").agg(F.sum("n").alias("n"))
     return per_listing.groupBy("title").agg(
@@ -107,9 +104,7 @@ def untitled_content_traffic(impressions: DataFrame, title_dim: DataFrame, first
     per_cid = card_impressions(impressions, first_day, last_day).groupBy("imp_date", "cid").agg(
         F.count(F.lit(1)).alias("impressions")
     )
-    snap = broadcast_if_small(
-        closing_snapshot(title_dim, first_day, last_day).select(F.col("imp_date").alias("_d"), F.col("cid").alias("_c"))
-    )
+    snap = closing_snapshot(title_dim, first_day, last_day).select(F.col("imp_date").alias("_d"), F.col("cid").alias("_c"))
     return per_cid.join(snap, (F.col("imp_date") == F.col("_d")) & (F.col("cid") == F.col("_c")), "left_anti")
 
 

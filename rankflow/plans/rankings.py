@@ -54,7 +54,7 @@ def card_impressions(impressions: DataFrame, first_day: int | None = None, last_
 def titled_cards(impressions: DataFrame, goods_dim: DataFrame, first_day=None, last_day=None) -> DataFrame:
     """Card impressions with the listing title of their day's snapshot; untitled ones dropped."""
     cards = card_impressions(impressions, first_day, last_day)
-    return with_listing_title(cards, date_range(goods_dim, first_day, last_day), bound=goods_dim).select(
+    return with_listing_title(cards, date_range(goods_dim, first_day, last_day)).select(
         "imp_date", "imp_hour", "goods_id", "item_idx", "cid", "title"
     )
 
@@ -75,7 +75,7 @@ def placement_rows(impressions, title_dim, goods_dim, spu_map, first_day=None, l
     Columns: imp_date, cid_title, spu, item_idx, pos.
     """
     rows = mapped_cards(impressions, goods_dim, spu_map, first_day, last_day)
-    rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day), bound=title_dim)
+    rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day))
     return rows.select("imp_date", "cid_title", "spu", "item_idx", one_based_position("item_idx").alias("pos"))
 
 
@@ -100,8 +100,8 @@ def measures_from_partials(
     Each lookup copy multiplies the partial sums exactly as it would the
     raw rows, so summing the result per group equals the row-level join.
     """
-    rows = with_listing_title(partials, date_range(goods_dim, first_day, last_day), bound=goods_dim)
-    rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day), bound=title_dim)
+    rows = with_listing_title(partials, date_range(goods_dim, first_day, last_day))
+    rows = with_show_title(rows, closing_snapshot(title_dim, first_day, last_day))
     rows = with_spu(rows, spu_map, "title")
     return rows.select("imp_date", "cid_title", "spu", *(["pos"] if by_position else []), "pos_sum", "slots")
 
@@ -162,7 +162,7 @@ def sales_partials(order_lines: DataFrame, first_day=None, last_day=None) -> Dat
 
 def units_from_partials(partials: DataFrame, title_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
     """Per (imp_date, cid_title, spu) unit totals from pre-aggregated paid lines."""
-    rows = with_show_title(partials, closing_snapshot(title_dim, first_day, last_day), bound=title_dim)
+    rows = with_show_title(partials, closing_snapshot(title_dim, first_day, last_day))
     rows = with_spu(rows, spu_map, "product_title", distinct_map=True).where(F.col("spu").isNotNull())
     return rows.groupBy(*GROUP).agg(F.sum("units").alias("tot_product_num"))
 
@@ -212,8 +212,7 @@ def preference_from_rows(rows: DataFrame) -> DataFrame:
     counted first and ranked as one key: the window then orders distinct
     (grade, spu) keys, not raw rows, and a key's copies take the next
     ``copies`` rank numbers. Copies are expanded in chunks of at most
-    COPY_CHUNK that are spread over tasks, so even a key repeated across a
-    third of the input never lands in one task or one array.
+    COPY_CHUNK, so no array grows with the number of copies.
     """
     keys = [*PREFERENCE_GROUP, "spu", "grade"]
     counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
@@ -224,15 +223,10 @@ def preference_from_rows(rows: DataFrame) -> DataFrame:
     )
     placed = counted.withColumn("before", F.coalesce(F.sum("copies").over(earlier), F.lit(0)).cast("long"))
     chunk = F.lit(COPY_CHUNK).cast("long")
-    single = placed.where(F.col("copies") <= chunk).withColumn("chunk", F.lit(0).cast("long"))
-    many = (
-        placed.where(F.col("copies") > chunk)
-        .withColumn("chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / chunk).cast("long"))))
-        .repartition("imp_date", "prefer_type", "prefer_name", "spu", "chunk")
-    )
+    chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / chunk).cast("long"))
     first = F.col("before") + F.col("chunk") * chunk + 1
     last = F.least(F.col("before") + F.col("copies"), F.col("before") + (F.col("chunk") + 1) * chunk)
-    ranked = single.unionByName(many).withColumn("rank_num", F.explode(F.sequence(first, last)))
+    ranked = placed.withColumn("chunk", F.explode(chunks)).withColumn("rank_num", F.explode(F.sequence(first, last)))
     return ranked.select(*schemas.result_columns("preference_rank"))
 
 

@@ -39,10 +39,15 @@ def read_inputs(spark: SparkSession, input_dir: str) -> Inputs:
 def stream_input(spark: SparkSession, input_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """One raw input read as a stream of the Parquet files that land in its folder.
 
-    The folder is watched for files named ``<name>.parquet`` or
-    ``<name>*.parquet``; each new file is read once, with the declared schema.
+    A table stored as a folder ``<name>.parquet`` is watched itself; else the
+    input folder is watched for files named ``<name>*.parquet``. Each new file
+    is read once, with the declared schema.
     """
-    reader = spark.readStream.schema(schemas.INPUTS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(schemas.INPUTS[name])
+    table = spark._jvm.org.apache.hadoop.fs.Path(input_path(input_dir, name))
+    files = table.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder = files.exists(table) and files.getFileStatus(table).isDirectory()
+    reader = reader if folder else reader.option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    return reader.parquet(input_dir.rstrip("/"))
+    return reader.parquet(input_path(input_dir, name) if folder else input_dir.rstrip("/"))

@@ -22,7 +22,7 @@ def test_placement_scans_log_once_with_pushdown(spark):
     text = plan_text(df)
     assert text.count("impressions.parquet") == 1
     assert "EqualTo(ei,imp)" in text and "GreaterThanOrEqual(imp_hour,2025111000)" in text
-    assert "LessThanOrEqual(imp_hour,2025111299)" in text
+    assert "LessThanOrEqual(imp_hour,2025111223)" in text
     assert "udf_kv" in text and "guid" not in text and "event_ts" not in text
 
 
