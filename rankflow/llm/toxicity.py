@@ -27,6 +27,7 @@ from rankflow.llm.store import stored
 #: At most about so many labelled texts are learnt from, and so many features kept.
 LABELLED, FEATURES = 20_000, 1_000
 PREFIXES = range(4, 8)
+SHORTEST = PREFIXES.start
 GRADES = 4
 #: Association (log-likelihood ratio) below which a feature may be chance among many.
 ASSOCIATED = 25.0
@@ -66,16 +67,21 @@ class SeverityModel:
     weights: dict[str, float]
     thresholds: np.ndarray
 
+    def __post_init__(self) -> None:
+        #: How the features begin; most words begin otherwise and need no closer look.
+        self.starts = {f[:SHORTEST] for f in self.weights}
+
     def exceeds(self, text: str | None) -> np.ndarray:
         """The chance of a severity above 0, above 1 and so on."""
         words = Counter(WORD.findall((text or "").lower()))
-        total, weight = sum(words.values()), self.weights.get
         counts: Counter[str] = Counter()
         for word, n in words.items():
-            for feature in _features_of(word):
-                if weight(feature) is not None:
-                    counts[feature] += n
-        found = sum(weight(f) * _strength(n, total) for f, n in counts.items())
+            if word[:SHORTEST] in self.starts:
+                for feature in _features_of(word):
+                    if feature in self.weights:
+                        counts[feature] += n
+        total = sum(words.values())
+        found = sum(self.weights[f] * _strength(n, total) for f, n in counts.items())
         return _sigmoid(found - self.thresholds)
 
 
