@@ -3,15 +3,15 @@
 One hash of each word shingle serves all signature positions: its leading
 bits choose a bin, and a bin keeps its smallest hash. Empty bins copy a full
 one chosen by a fixed random order of bins for each (optimal densification).
-Bands of the signature are buckets. In a bucket every document is compared
-with one centre only, so a bucket of n documents gives at most n - 1 pairs.
-
-The centre is the document that meets the most others over all its buckets:
-of many edited copies, that is the one closest to what they share. Copies that
-resemble each other but not the centre also share what sets them apart from
-it, and so meet in smaller buckets of their own. Buckets whose documents are
-still in different groups choose their next centre, for a few rounds. Each
-pair is confirmed on the full sets.
+Bands of the signature are buckets. Each pair is confirmed on the full sets.
+
+In a bucket every document is first compared with one centre, which settles
+large families of copies in linear time. The centre is the document that meets
+the most others over all its buckets: of many edited copies, that is the one
+closest to what they share. Buckets whose documents are then still in different
+groups are searched exactly: every document outside the bucket's largest group
+is compared with all others. The search runs in cells of bounded size and
+returns only links that join groups, so pairs are never written out.
 """
 
 from __future__ import annotations
@@ -30,7 +30,8 @@ from rankflow.llm.store import stored
 #: 32 bands of 4 bins: of pairs at similarity 0.8, about 1 in 20 million is missed; at 0.85, 1 in 10 billion.
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-CENTRES = 4
+#: Shingles in one block of a bucket's documents; a cell of the search holds two blocks. Each document counts as so many more.
+BLOCK, EACH = 200_000, 100
 #: For each bin, the order in which it looks for a full one.
 ORDERS = np.argsort(mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 
@@ -126,29 +127,74 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, percent: int, id_column
 
 
 def _links(texts: DataFrame, buckets: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Confirmed links between documents and the centres of their buckets."""
+    """Confirmed links that connect all similar documents that share a bucket."""
     met = buckets.groupBy("id").agg(F.sum("k").alias("met"))
-    open_ = stored(buckets.join(met, "id").select("key", "id", "n", "met", F.col("id").alias("group")))
-    tried = links = None
-    for round_ in range(CENTRES):
-        order = F.struct(-F.col("met"), F.col("id"))
-        centres = open_.groupBy("key").agg(F.min_by(F.struct("id", "n", "group"), order).alias("c"))
-        beside = open_.join(centres, "key").where("id <> c.id")
-        sizes = F.greatest("n", "c.n") * percent <= F.least("n", "c.n") * 100
-        pairs = beside.where((F.col("group") != F.col("c.group")) & sizes)
-        pairs = pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct()
-        pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"))
-        tried = pairs if tried is None else tried.union(pairs)
-        new = stored(_confirm(pairs, texts, shingle, percent))
-        links = new if links is None else links.union(new)
-        if round_ == CENTRES - 1:
-            break
-        # a centre has met its whole bucket; the rest goes on where it is not yet one group
-        found = connected_components(links)
-        rest = beside.drop("group", "c").join(found, "id", "left").withColumn("group", F.coalesce("component", "id")).drop("component")
-        apart = rest.groupBy("key").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("key")
-        open_ = stored(rest.join(apart, "key"))
-    return links
+    order = F.struct(-F.col("met"), F.col("id"))
+    centres = buckets.join(met, "id").groupBy("key").agg(F.min_by(F.struct("id", "n"), order).alias("c"))
+    sizes = F.greatest("n", "c.n") * percent <= F.least("n", "c.n") * 100
+    pairs = buckets.join(centres, "key").where((F.col("id") != F.col("c.id")) & sizes)
+    pairs = stored(pairs.select(F.least("id", "c.id").alias("a"), F.greatest("id", "c.id").alias("b")).distinct())
+    links = stored(_confirm(pairs, texts, shingle, percent))
+
+    group = F.coalesce("component", "id").alias("group")
+    placed = stored(buckets.join(connected_components(links), "id", "left").select("key", "id", "n", group))
+    cells = stored(_cells(placed))
+    sets = texts.join(cells.select("id").distinct(), "id", "left_semi").mapInPandas(_shingles(shingle), "id long, shingles binary")
+    return links.union(stored(cells.join(sets, "id").groupBy("key", "cell").applyInPandas(_joining(percent), "a long, b long")))
+
+
+def _cells(placed: DataFrame) -> DataFrame:
+    """``key, cell, id, group, inner``: what to compare in buckets that hold several groups.
+
+    ``inner`` documents are in the bucket's largest group. Any two documents of
+    a bucket that are not both inner meet in a cell. Of buckets that hold the
+    same documents, one is enough.
+    """
+    digest, load = F.xxhash64("id"), F.sum(F.col("n") + EACH).alias("load")
+    groups = placed.groupBy("key", "group").agg(
+        F.count("*").alias("k"), load, F.bit_xor(digest).alias("x"), F.sum(F.shiftright(digest, 24)).alias("y")
+    )
+    mixed_ = groups.groupBy("key").agg(
+        F.max_by(F.struct("group", "load"), F.struct("k", "group")).alias("most"),
+        *(F.sum(c).alias(c) for c in ("k", "load", "y")), F.bit_xor("x").alias("x"), F.count("*").alias("groups"),
+    ).where("groups > 1")
+    blocks = F.ceil(F.col("most.load") / BLOCK).alias("inners"), F.ceil((F.col("load") - F.col("most.load")) / BLOCK).alias("outers")
+    searched = mixed_.select("k", "x", "y", F.struct("key", F.col("most.group").alias("most"), *blocks).alias("b"))
+    searched = searched.groupBy("k", "x", "y").agg(F.min_by("b", "b.key").alias("b")).select("b.*")
+
+    inner = F.col("group") == F.col("most")
+    rows = placed.join(searched, "key").withColumn("inner", inner)
+    rows = rows.withColumn("block", F.pmod(F.xxhash64("id"), F.when(inner, F.col("inners")).otherwise(F.col("outers"))))
+    # inner blocks count down from -1, the others up from 0
+    cells = F.expr("""
+        if(inner,
+           transform(sequence(0L, outers - 1), o -> struct(-1 - block as i, o as j)),
+           concat(transform(sequence(0L, inners - 1), m -> struct(-1 - m as i, block as j)),
+                  transform(filter(sequence(0L, outers - 1), o -> o <> block), o -> struct(least(o, block) as i, greatest(o, block) as j))))
+    """)
+    return rows.select("key", F.explode(cells).alias("cell"), "id", "group", "inner")
+
+
+def _joining(percent: int):
+    """Searches a cell for links between groups; each link returned joins two that were apart."""
+
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        sets = [np.frombuffer(s, np.uint64) for s in cell["shingles"]]
+        ids, sizes = cell["id"].to_numpy(), np.array([len(s) for s in sets])
+        values, flat = np.unique(np.concatenate(sets), return_inverse=True)
+        owner, ends = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes)
+        group, links = cell["group"].to_numpy().copy(), []
+        for one in np.flatnonzero(~cell["inner"].to_numpy()):
+            held = np.zeros(len(values), bool)
+            held[flat[ends[one] - sizes[one] : ends[one]]] = True
+            common = np.bincount(owner[held[flat]], minlength=len(sets))
+            near = np.flatnonzero((100 * common >= percent * (sizes + sizes[one] - common)) & (group != group[one]))
+            met, first = np.unique(group[near], return_index=True)
+            links += [(ids[one], ids[near[at]]) for at in first]
+            group[np.isin(group, met)] = group[one]
+        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+    return run
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:

@@ -60,6 +60,17 @@ def test_near_duplicates_match_all_pairs(docs, no_docs):
     assert near_duplicates.near_duplicate_groups(no_docs, 3, 85).count() == 0
 
 
+def test_copies_that_resemble_no_centre_are_linked(spark, monkeypatch):
+    base = " ".join(f"w{i}" for i in range(600))
+    # all share the base, 84 per cent; only the two documents of a pair, with a few more words in common, share 86
+    texts = [" ".join([base, *(f"p{i // 2}-{k}" for k in range(8)), *(f"d{i}-{k}" for k in range(48))]) for i in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block in (near_duplicates.BLOCK, 9_000):  # a bucket in one cell, and in many
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        found = near_duplicates.near_duplicate_groups(docs, 3, 85).collect()
+        assert {r.id: r.component_id for r in found} == {i: i - i % 2 for i in range(80)}
+
+
 def test_repeats_match_a_search_of_all_windows(docs, no_docs):
     first, expected = {}, {}
     words = {r[0]: (r[1] or "").split() for r in _rows()}
