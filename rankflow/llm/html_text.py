@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Never shown.
 UNSEEN = frozenset("head title script style template noscript iframe object svg math datalist audio video canvas".split())
+#: May stand in a head; any other tag ends it.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 #: Stand on lines of their own; the first ones also have an empty line around them.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure hr".split())
 BLOCKS = SPACED | frozenset(
@@ -70,16 +72,23 @@ class _Page(HTMLParser):
         self.lists: list[int | None] = []  # the next number of each open list; None for bullets
         self.tables: list[list[list[str]]] = []
         self.marker = ""
+        self.code = False  # whether the open pre has shown text
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         given = dict(attrs)
+        if tag not in IN_HEAD:
+            self._end_head()
         self._imply_ends(tag)
         shown = self._shown() and tag not in UNSEEN and "hidden" not in given and not HIDING.search(given.get("style") or "")
         if tag not in VOID:
             self.open.append((tag, shown))
         if not shown:
             return
-        if tag == "br":
+        if tag == "pre":
+            self.code = False
+        if tag == "br" and self._in_pre():
+            self.handle_data("\n")
+        elif tag == "br":
             self.flows[-1].breaks = min(self.flows[-1].breaks + 1, 2)
         elif tag in BLOCKS:
             nested = tag in ("ul", "ol") and self.lists
@@ -103,6 +112,13 @@ class _Page(HTMLParser):
     def _shown(self) -> bool:
         return not self.open or self.open[-1][1]
 
+    def _in_pre(self) -> bool:
+        return any(tag == "pre" for tag, _ in self.open)
+
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self._close(len(self.open) - 1)
+
     def _imply_ends(self, tag: str) -> None:
         ends, beyond = ENDS.get(tag, ((), ()))
         if tag in BLOCKS:
@@ -138,6 +154,8 @@ class _Page(HTMLParser):
             elif tag in ("ul", "ol"):
                 self.lists.pop()
                 self.marker = ""
+            elif tag == "pre":
+                self.flows[-1].breaks = 0  # empty lines at its end
             if tag in BLOCKS:
                 self.flows[-1].line(2 if tag in SPACED and not (tag in ("ul", "ol") and self.lists) else 1)
 
@@ -155,12 +173,20 @@ class _Page(HTMLParser):
                 flow.line(1)
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._end_head()
         if not self._shown():
             return
         flow = self.flows[-1]
-        if any(tag == "pre" for tag, _ in self.open):
-            if data.strip("\n"):
-                flow.word(data.strip("\n"))
+        if self._in_pre():
+            data = data.replace("\r\n", "\n").replace("\r", "\n")
+            text = data.lstrip("\n")
+            if self.code:
+                flow.breaks += len(data) - len(text)
+            if text:
+                flow.word(text.rstrip("\n"))
+                flow.breaks = len(text) - len(text.rstrip("\n"))
+                self.code = True
             return
         text = SPACE.sub(" ", data)
         flow.space |= text.startswith(" ")

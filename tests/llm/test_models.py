@@ -84,6 +84,9 @@ def test_forest_tells_secrets_from_numbers(spark):
         ("<table><tr><td>aa<td>b<tr><td>c<td>dd</table>", "aa  b\nc   dd"),
         ('x<div style="display: none">no</div><i hidden>no</i> y<script>var a="</p>"</script>', "x y"),
         ("<pre>a\n  b</pre>", "a\n  b"),
+        ("<pre>\n<b>a</b>\n<b>b</b>\n\n  <i>c</i><br>d\n\n\n</pre>e", "a\nb\n\n  c\nd\n\ne"),
+        ("<head><title>T</title><p>Text", "Text"),
+        ("<html><head><meta charset=utf-8><title>T</title>\n<style>p {}</style>Text <b>more</b>", "Text more"),
         ("", ""),
         (None, None),
     ],
