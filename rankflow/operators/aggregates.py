@@ -7,6 +7,8 @@ partial results on the map side before the shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,12 +34,21 @@ def group_size_and_missing(df: DataFrame, by: Sequence[str], column: str) -> Dat
     )
 
 
-def with_group_size_and_missing(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
-    """Every row with its group's ``length`` and ``null_num``, by a window, not a self-join."""
-    w = Window.partitionBy(*by)
-    return df.withColumn("length", F.count(F.lit(1)).over(w)).withColumn(
-        "null_num", F.count_if(F.col(column).isNull()).over(w).cast("long")
-    )
+def with_group_size_and_missing(df: DataFrame, by: Sequence[str], column: str, split: bool = False) -> DataFrame:
+    """Every row with its group's ``length`` and ``null_num``.
+
+    A window finds them in one pass, with each group in one task. With ``split``
+    they are an aggregate joined back (NULL keys match), which gathers no group
+    but reads the rows twice.
+    """
+    if not split:
+        w = Window.partitionBy(*by)
+        missing = F.count_if(F.col(column).isNull()).over(w).cast("long")
+        return df.withColumn("length", F.count(F.lit(1)).over(w)).withColumn("null_num", missing)
+    stats = group_size_and_missing(df, by, column)
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in by))
+    stats = stats.withColumnsRenamed({c: f"_of_{c}" for c in by})
+    return df.join(stats, same).select(*df.columns, "length", "null_num")
 
 
 def distinct_days(df: DataFrame, day: str = "imp_date") -> DataFrame:

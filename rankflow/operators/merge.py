@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow.operators.aggregates import DAY_TITLE, with_group_size_and_missing
+from rankflow.operators.ranking import rank_within, sized
 
 
 def full_merge(placement: DataFrame, sales: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def merged_keys(merged: DataFrame) -> DataFrame:
     )
 
 
-def align(collection: DataFrame) -> DataFrame:
+def align(collection: DataFrame, many_tasks: bool = False) -> DataFrame:
     """Re-ranks shown-or-sold collection rows so the three ranks can be compared.
 
     Per (imp_date, cid_title) with n rows of which m lack a placement rank:
@@ -102,27 +103,19 @@ def align(collection: DataFrame) -> DataFrame:
     The input must already be limited to rows with a title and a placement
     or sales rank.
     """
-    stats = with_group_size_and_missing(collection, DAY_TITLE, "r1_operation")
+    collection, split = sized(collection, many_tasks)
+    stats = with_group_size_and_missing(collection, DAY_TITLE, "r1_operation", split)
     n = F.col("length")
-    r1_key = F.coalesce(F.col("r1_operation").cast("double"), F.try_divide(n, F.col("null_num")))
-    w1 = Window.partitionBy(*DAY_TITLE).orderBy(
-        r1_key.asc_nulls_first(),
-        F.col("spu").asc_nulls_first(),
-        F.col("r1_operation").asc_nulls_first(),
-        F.col("r2_product_num").asc_nulls_first(),
-        F.col("r3_recommendation").asc_nulls_first(),
-    )
-    w3 = Window.partitionBy(*DAY_TITLE).orderBy(
-        F.col("r3_recommendation").asc_nulls_first(), F.col("r1").asc_nulls_first()
-    )
-    return (
-        stats.withColumn("r1", F.row_number().over(w1).cast("long"))
-        .withColumn("r2", F.coalesce(F.col("r2_product_num"), n).cast("long"))
-        .withColumn(
-            "r3",
-            F.when(F.col("r3_recommendation").isNull(), n)
-            .otherwise(F.row_number().over(w3))
-            .cast("long"),
-        )
-        .select("imp_date", "cid_title", "spu", "r1", "r2", "r3")
+    filled = stats.withColumn("r1_filled", F.coalesce(F.col("r1_operation").cast("double"), F.try_divide(n, F.col("null_num"))))
+    by_placement = ("r1_filled", "spu", "r1_operation", "r2_product_num", "r3_recommendation")
+    placed = rank_within(filled, DAY_TITLE, [F.col(c).asc_nulls_first() for c in by_placement], "r1", split)
+    by_preference = ("r3_recommendation", "r1")
+    ranked = rank_within(placed, DAY_TITLE, [F.col(c).asc_nulls_first() for c in by_preference], "r3", split)
+    return ranked.select(
+        "imp_date",
+        "cid_title",
+        "spu",
+        "r1",
+        F.coalesce("r2_product_num", n).cast("long").alias("r2"),
+        F.when(F.col("r3_recommendation").isNull(), n).otherwise(F.col("r3")).cast("long").alias("r3"),
     )

@@ -39,12 +39,12 @@ def compute_ranking(inputs: Inputs, table: str, first_day: int, last_day: int) -
     """One of the three rankings for a day range, from the raw inputs."""
     if table == "placement_rank":
         return rankings.placement_rank(
-            inputs.impressions, inputs.title_dim, inputs.goods_dim, inputs.spu_map, first_day, last_day
+            inputs.impressions, inputs.title_dim, inputs.goods_dim, inputs.spu_map, first_day, last_day, many_tasks=True
         )
     if table == "sales_rank":
-        return rankings.sales_rank(inputs.order_lines, inputs.title_dim, inputs.spu_map, first_day, last_day)
+        return rankings.sales_rank(inputs.order_lines, inputs.title_dim, inputs.spu_map, first_day, last_day, many_tasks=True)
     if table == "preference_rank":
-        return rankings.preference_rank(inputs.preferences, first_day, last_day)
+        return rankings.preference_rank(inputs.preferences, first_day, last_day, many_tasks=True)
     raise ValueError(f"not a ranking: {table}")
 
 

@@ -57,13 +57,16 @@ def shown_or_sold(collection: DataFrame, first_day=None, last_day=None, title: s
     return rows
 
 
-def rank_alignment(collection: DataFrame, first_day=None, last_day=None, title: str | None = None) -> DataFrame:
+def rank_alignment(
+    collection: DataFrame, first_day=None, last_day=None, title: str | None = None, many_tasks: bool = False
+) -> DataFrame:
     """Aligned ranks r1, r2, r3 per (imp_date, cid_title) over items shown or sold.
 
     ``title=None`` aligns every non-NULL title at once; the windows are per
-    title, so this equals aligning each title on its own.
+    title, so this equals aligning each title on its own. ``many_tasks`` ranks
+    titles too large for one task (see ``operators.ranking``).
     """
-    return align(shown_or_sold(collection, first_day, last_day, title))
+    return align(shown_or_sold(collection, first_day, last_day, title), many_tasks)
 
 
 def footrule_distance(aligned: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rankflow.functions.ranks import footrule_normalizer
 from rankflow.operators import aggregates as agg
 from rankflow.operators import filters, lookups, merge
+from rankflow.operators.ranking import sized
 from rankflow.plans import batch, compare, rankings
 from rankflow.plans.jobs import DEFAULT_RUN
 from rankflow.sinks.day_tables import TableStore, create_day_table, fresh_store, read_day_table
@@ -86,7 +87,7 @@ def rank_collection(spark: SparkSession, input_dir: str) -> DataFrame:
 def rank_alignment(spark: SparkSession, input_dir: str) -> DataFrame:
     """Aligned ranks of every title over the analysis month."""
     i = read_inputs(spark, input_dir)
-    return compare.rank_alignment(_month_collection(i), DEFAULT_RUN.first_day, DEFAULT_RUN.last_day)
+    return compare.rank_alignment(_month_collection(i), DEFAULT_RUN.first_day, DEFAULT_RUN.last_day, many_tasks=True)
 
 
 def footrule_distance(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -205,7 +206,8 @@ def group_stats(spark: SparkSession, input_dir: str) -> DataFrame:
     """Shown-or-sold collection rows of the month with their group's size and missing count."""
     i = read_inputs(spark, input_dir)
     rows = compare.shown_or_sold(_month_collection(i), DEFAULT_RUN.first_day, DEFAULT_RUN.last_day)
-    return agg.with_group_size_and_missing(rows, agg.DAY_TITLE, "r1_operation")
+    rows, split = sized(rows)
+    return agg.with_group_size_and_missing(rows, agg.DAY_TITLE, "r1_operation", split)
 
 
 def null_count(spark: SparkSession, input_dir: str) -> DataFrame:

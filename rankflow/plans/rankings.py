@@ -15,11 +15,13 @@ hot listings and the hit show's content id then arrive at the joins as a
 handful of rows each instead of a third of the log, and the lookups'
 fan-out (repeated snapshot or map rows) multiplies those partial sums
 exactly as it would multiply the raw rows.
+
+``many_tasks`` ranks groups too large for one task (see ``operators.ranking``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankflow import schemas
@@ -28,7 +30,7 @@ from rankflow.functions.parsing import content_id, one_based_position
 from rankflow.operators.aggregates import DAY_TITLE, GROUP, weighted_position
 from rankflow.operators.filters import impression_events, paid_same_day, ranked_preferences
 from rankflow.operators.lookups import with_listing_title, with_show_title, with_spu
-from rankflow.operators.ranking import rank_ascending, rank_descending
+from rankflow.operators.ranking import rank_ascending, rank_descending, sized, sum_before
 from rankflow.sources.scans import closing_snapshot, date_range, hour_range
 
 
@@ -117,11 +119,15 @@ def placement_measures(
     return measures_from_partials(partials, title_dim, goods_dim, spu_map, first_day, last_day, by_position)
 
 
-def placement_from_partials(partials: DataFrame, title_dim, goods_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
+def placement_from_partials(
+    partials: DataFrame, title_dim, goods_dim, spu_map, first_day=None, last_day=None, many_tasks: bool = False
+) -> DataFrame:
     """The placement ranking from pre-aggregated card impressions (see ``card_partials``)."""
     m = measures_from_partials(partials, title_dim, goods_dim, spu_map, first_day, last_day)
     scored = m.groupBy(*GROUP).agg(weighted_position().alias("new_item_idx"))
-    return rank_ascending(scored, DAY_TITLE, "new_item_idx").select(*schemas.result_columns("placement_rank"))
+    scored, split = sized(scored, many_tasks)
+    ranked = rank_ascending(scored, DAY_TITLE, "new_item_idx", split=split)
+    return ranked.select(*schemas.result_columns("placement_rank"))
 
 
 def weighted_positions(impressions, title_dim, goods_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
@@ -134,13 +140,15 @@ def weighted_positions(impressions, title_dim, goods_dim, spu_map, first_day=Non
     return m.groupBy(*GROUP).agg(weighted_position().alias("new_item_idx"))
 
 
-def placement_rank(impressions, title_dim, goods_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
+def placement_rank(
+    impressions, title_dim, goods_dim, spu_map, first_day=None, last_day=None, many_tasks: bool = False
+) -> DataFrame:
     """Daily SPU rank per show title by mean display position, lowest first.
 
     NULL scores (the NULL-title group) rank first; ties break on spu.
     """
     partials = card_partials(impressions, first_day, last_day)
-    return placement_from_partials(partials, title_dim, goods_dim, spu_map, first_day, last_day)
+    return placement_from_partials(partials, title_dim, goods_dim, spu_map, first_day, last_day, many_tasks)
 
 
 # -------------------------------------------------------------------- sales
@@ -178,15 +186,20 @@ def units_sold(order_lines, title_dim, spu_map, first_day=None, last_day=None) -
     return units_from_partials(partials, title_dim, spu_map, first_day, last_day)
 
 
-def sales_from_partials(partials: DataFrame, title_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
+def sales_from_partials(
+    partials: DataFrame, title_dim, spu_map, first_day=None, last_day=None, many_tasks: bool = False
+) -> DataFrame:
     """The sales ranking from pre-aggregated paid lines (see ``sales_partials``)."""
     totals = units_from_partials(partials, title_dim, spu_map, first_day, last_day)
-    return rank_descending(totals, DAY_TITLE, "tot_product_num").select(*schemas.result_columns("sales_rank"))
+    totals, split = sized(totals, many_tasks)
+    ranked = rank_descending(totals, DAY_TITLE, "tot_product_num", split=split)
+    return ranked.select(*schemas.result_columns("sales_rank"))
 
 
-def sales_rank(order_lines, title_dim, spu_map, first_day=None, last_day=None) -> DataFrame:
+def sales_rank(order_lines, title_dim, spu_map, first_day=None, last_day=None, many_tasks: bool = False) -> DataFrame:
     """Daily SPU rank per show title by units paid that day, highest first; ties on spu."""
-    return sales_from_partials(sales_partials(order_lines, first_day, last_day), title_dim, spu_map, first_day, last_day)
+    partials = sales_partials(order_lines, first_day, last_day)
+    return sales_from_partials(partials, title_dim, spu_map, first_day, last_day, many_tasks)
 
 
 # --------------------------------------------------------------- preference
@@ -205,7 +218,7 @@ def ranked_preference_rows(preferences: DataFrame, first_day=None, last_day=None
 COPY_CHUNK = 100_000
 
 
-def preference_from_rows(rows: DataFrame) -> DataFrame:
+def preference_from_rows(rows: DataFrame, many_tasks: bool = False) -> DataFrame:
     """Ranks preference rows per (imp_date, prefer_type, prefer_name) by grade.
 
     Rows equal in every output column are interchangeable, so they are
@@ -216,12 +229,9 @@ def preference_from_rows(rows: DataFrame) -> DataFrame:
     """
     keys = [*PREFERENCE_GROUP, "spu", "grade"]
     counted = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("copies"))
-    earlier = (
-        Window.partitionBy(*PREFERENCE_GROUP)
-        .orderBy(F.col("grade").desc_nulls_last(), F.col("spu").asc_nulls_first())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    placed = counted.withColumn("before", F.coalesce(F.sum("copies").over(earlier), F.lit(0)).cast("long"))
+    order = [F.col("grade").desc_nulls_last(), F.col("spu").asc_nulls_first()]
+    counted, split = sized(counted, many_tasks)
+    placed = sum_before(counted, PREFERENCE_GROUP, order, F.col("copies"), "before", split)
     chunk = F.lit(COPY_CHUNK).cast("long")
     chunks = F.sequence(F.lit(0).cast("long"), F.floor((F.col("copies") - 1) / chunk).cast("long"))
     first = F.col("before") + F.col("chunk") * chunk + 1
@@ -230,10 +240,10 @@ def preference_from_rows(rows: DataFrame) -> DataFrame:
     return ranked.select(*schemas.result_columns("preference_rank"))
 
 
-def preference_rank(preferences: DataFrame, first_day=None, last_day=None) -> DataFrame:
+def preference_rank(preferences: DataFrame, first_day=None, last_day=None, many_tasks: bool = False) -> DataFrame:
     """Daily SPU rank per (prefer_type, prefer_name) by grade, highest first.
 
     Rows are not aggregated: an SPU listed twice gets two ranks. Ties break
     on spu (NULLs first); rows equal in every column are interchangeable.
     """
-    return preference_from_rows(ranked_preference_rows(preferences, first_day, last_day))
+    return preference_from_rows(ranked_preference_rows(preferences, first_day, last_day), many_tasks)
