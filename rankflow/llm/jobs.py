@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from rankflow.llm.decontaminate import item_windows, match_passages, words_hit
 from rankflow.llm.html_text import render_pages
+from rankflow.llm.manifest import build_manifest, folded, row_digest, witness_digest
 from rankflow.llm.mixing import capped_targets, mix_to_targets, word_count
 from rankflow.llm.near_duplicates import near_duplicate_groups
 from rankflow.llm.repeats import remove_repeats
@@ -116,3 +117,27 @@ def document_severity(spark: SparkSession, input_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
     """The visible text of every web page."""
     return render_pages(table(spark, input_dir, "pages")).select("page_id", "url", "text")
+
+
+def document_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents by language, and whether each row still leads to its root.
+
+    To show that changes are noticed, a seventh of the rows is verified with one
+    character more in ``n_chars`` than the manifest was built from.
+    """
+    docs = table(spark, input_dir, "documents")
+    names = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = row_digest([F.col(c) + 1 if c == "n_chars" else F.col(c) for c in names])
+    tampered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select("doc_id", "lang", row_digest([F.col(c) for c in names]).alias("leaf"), F.when(tampered, changed).alias("changed"))
+    rows, root = build_manifest(leaves, "lang", "doc_id")
+    checked = rows.withColumn("folded_root", folded(F.coalesce("changed", "leaf")))
+    return checked.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(root).cast("string").alias("root"),
+        witness_digest().alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.lit(root)).alias("verified"),
+    )
