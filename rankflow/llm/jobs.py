@@ -14,6 +14,7 @@ from rankflow.llm.html_text import render_pages
 from rankflow.llm.manifest import build_manifest, folded, row_digest, witness_digest
 from rankflow.llm.mixing import capped_targets, mix_to_targets, word_count
 from rankflow.llm.near_duplicates import near_duplicate_groups
+from rankflow.llm.phrases import collocations
 from rankflow.llm.repeats import remove_repeats
 from rankflow.llm.shards import row_size, shard_by_bytes
 from rankflow.llm.store import stored
@@ -141,3 +142,8 @@ def document_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
         "folded_root",
         (F.col("folded_root") == F.lit(root)).alias("verified"),
     )
+
+
+def document_phrases(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations(table(spark, input_dir, "documents")).withColumnRenamed("grp", "lang")
