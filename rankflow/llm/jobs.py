@@ -6,7 +6,7 @@ Each function takes ``(spark, input_dir)``, where the folder holds
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm.decontaminate import item_windows, match_passages, words_hit
@@ -14,6 +14,7 @@ from rankflow.llm.html_text import render_pages
 from rankflow.llm.manifest import build_manifest, folded, row_digest, witness_digest
 from rankflow.llm.mixing import capped_targets, mix_to_targets, word_count
 from rankflow.llm.near_duplicates import near_duplicate_groups
+from rankflow.llm.personal_data import KINDS, find_personal_data, learn_field
 from rankflow.llm.phrases import collocations
 from rankflow.llm.repeats import remove_repeats
 from rankflow.llm.shards import row_size, shard_by_bytes
@@ -147,3 +148,24 @@ def document_manifest(spark: SparkSession, input_dir: str) -> DataFrame:
 def document_phrases(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 2,000 strongest phrases of two or three words in each language."""
     return collocations(table(spark, input_dir, "documents")).withColumnRenamed("grp", "lang")
+
+
+def document_personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Personal data in every document: how much the patterns match of each kind, and all spans found."""
+    docs = table(spark, input_dir, "documents")
+    found = find_personal_data(docs, learn_field(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(spans: Column, kind: str) -> Column:
+        return F.filter(spans, lambda s: s["kind"] == kind)
+
+    every = F.flatten(F.array(*(F.array_sort(of_kind(F.concat("base", "added"), k)) for k in KINDS)))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *(F.size(of_kind(F.col("base"), k)).cast("long").alias(f"n_{k}") for k in KINDS),
+        F.sha2(listed(F.col("base")), 256).alias("base_sha256"),
+        listed(every).alias("spans"),
+        F.size("added").cast("long").alias("n_added"),
+    )
