@@ -46,24 +46,28 @@ def _rows():
     return rows + [(900, "en", None), (901, "en", ""), (902, "fr", " \t\n.,"), (903, "en", "of the " * 6000)]
 
 
-@pytest.mark.parametrize("hot", [frozenset(), frozenset({("en", "of", "the"), ("en", "the", "."), ("de", "none", "here")})])
-def test_phrases_match_a_plain_count(spark, tmp_path, monkeypatch, hot):
-    monkeypatch.setattr(phrases, "_hot_pairs", lambda *_: hot)
+@pytest.mark.parametrize("share", [1 / 1000, 1 / 4, 2])
+def test_phrases_match_a_plain_count(spark, tmp_path, monkeypatch, share):
+    monkeypatch.setattr(phrases, "HOT_SHARE", share)  # all prefixes divided, a few, or none
+    monkeypatch.setattr(phrases, "MOST_BITS", 1 << 10 if share == 2 else 1 << 20)
     spark.createDataFrame(_rows(), "doc_id long, lang string, text string").repartition(7).write.parquet(f"{tmp_path}/documents.parquet")
     found = jobs.document_phrases(spark, str(tmp_path))
     assert found.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(tuple(r) for r in found.collect()) == expected(_rows())
 
 
-def test_hot_pairs_are_found_and_few_phrases_kept(spark, monkeypatch):
-    monkeypatch.setattr(phrases, "SAMPLE", 1)
-    docs = spark.createDataFrame([(*r, "clash") for r in _rows()], "doc_id long, lang string, text string, first string")
-    assert ("en", "of", "the") in phrases._hot_pairs(docs, "lang", "text")
-    found = phrases.collocations(docs, top=3).collect()
-    assert sorted(tuple(r) for r in found) == expected(_rows(), top=3)
+def test_few_and_no_phrases(spark):
+    docs = spark.createDataFrame([(*r, "clash") for r in _rows()], "doc_id long, lang string, text string, prefix string")
+    assert sorted(tuple(r) for r in phrases.collocations(docs, top=3).collect()) == expected(_rows(), top=3)
     assert phrases.collocations(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_four_words(spark):
+    docs = spark.createDataFrame([("x y z w",)] * 12 + [("x y q",)] * 30, "text string").withColumn("lang", F.lit("en"))
+    found = {r.phrase: (r.a, r.l, r.r) for r in phrases.collocations(docs, longest=4).collect()}
+    assert found == {"x y z w": (12, 42, 12), "x y q": (30, 42, 30)}
+
+
 def test_scores_are_exact_for_large_counts(spark):
     rng = random.Random(1)
     rows = [(a, a + rng.randrange(10**k), a + rng.randrange(10**k)) for k in (2, 8, 14) for a in rng.choices(range(10, 10**k), k=200)]
