@@ -18,9 +18,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from hashlib import sha256
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from rankflow.llm.store import stored
 from rankflow.operators.ranking import rank_within
@@ -76,39 +77,35 @@ def append_all(leaves: Sequence[str], height: int | None = None) -> tuple[str, l
 
 
 def _append_blocks(height: int):
-    def run(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values("position")
-        whole = None if block["tree_size"].iloc[0] <= 1 << height else height
-        root, witnesses = append_all(block["digest"].tolist(), whole)
-        block["steps"] = witnesses
-        block["block_root"] = [root] + [None] * (len(block) - 1)
-        return block[["tree", "position", "steps", "block_root"]]
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("position")
+        whole = None if block["tree_size"][0].as_py() <= 1 << height else height
+        root, witnesses = append_all(block["digest"].to_pylist(), whole)
+        block = block.append_column("steps", pa.array(witnesses, pa.list_(pa.string())))
+        return block.append_column("block_root", pa.array([root] + [None] * (len(block) - 1), pa.string()))
 
     return run
 
 
 def _witnesses(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``tree, position, steps`` for every node and ``tree, root`` for every tree.
+    """The nodes with their witness, ``steps``, and ``tree, root`` for every tree.
 
-    ``nodes`` has ``tree, position, digest, tree_size``; positions count from 0.
+    ``nodes`` has ``tree, position, digest, tree_size`` and other columns, which
+    stay; positions count from 0.
     """
     size, block = 1 << HEIGHT, F.shiftright("position", HEIGHT)
-    grouped = nodes.withColumn("block", block).groupBy("tree", "block")
-    made = stored(grouped.applyInPandas(_append_blocks(HEIGHT), "tree long, position long, steps array<string>, block_root string"))
-    roots = made.where("block_root is not null").select("tree", block.alias("position"), F.col("block_root").alias("digest"))
-    sizes = nodes.select("tree", "tree_size").distinct()
-    complete = sizes.where(F.col("tree_size") <= size).select("tree")
-    trees = roots.join(complete, "tree", "left_semi").select("tree", F.col("digest").alias("root"))
-    steps = made.select("tree", "position", "steps")
-    larger = sizes.where(F.col("tree_size") > size)
+    extended = StructType([*nodes.schema, StructField("steps", ArrayType(StringType())), StructField("block_root", StringType())])
+    made = stored(nodes.groupBy("tree", block).applyInArrow(_append_blocks(HEIGHT), extended))
+    roots = made.where("block_root is not null").select("tree", block.alias("position"), F.col("block_root").alias("digest"), "tree_size")
+    trees = roots.where(F.col("tree_size") <= size).select("tree", F.col("digest").alias("root"))
+    larger = roots.where(F.col("tree_size") > size)
     if larger.isEmpty():
-        return steps, trees
-    above = roots.join(larger, "tree").withColumn("tree_size", F.ceil(F.col("tree_size") / size).cast("long"))
-    upper, upper_trees = _witnesses(stored(above))
+        return made.drop("block_root"), trees
+    upper, upper_trees = _witnesses(stored(larger.withColumn("tree_size", F.ceil(F.col("tree_size") / size).cast("long"))))
     upper = upper.select("tree", F.col("position").alias("block"), F.col("steps").alias("more"))
-    extended = F.concat("steps", F.coalesce("more", F.array().cast("array<string>")))
-    steps = steps.withColumn("block", block).join(upper, ["tree", "block"], "left").select("tree", "position", extended.alias("steps"))
-    return steps, trees.union(upper_trees)
+    steps = F.concat("steps", F.coalesce("more", F.array().cast("array<string>")))
+    joined = made.withColumn("block", block).join(upper, ["tree", "block"], "left")
+    return joined.select(*nodes.columns, steps.alias("steps")), trees.union(upper_trees)
 
 
 def build_manifest(rows: DataFrame, group: str, order: str, digest: str = "leaf") -> tuple[DataFrame, str | None]:
@@ -128,16 +125,15 @@ def build_manifest(rows: DataFrame, group: str, order: str, digest: str = "leaf"
     leaves = rank_within(leaves, ["tree"], [F.col("by").asc_nulls_first(), F.col("digest")], "position", split=True)
     leaves = stored(leaves.withColumn("position", F.col("position") - 1))
 
-    steps, subroots = _witnesses(leaves.select("tree", "position", "digest", "tree_size"))
+    leaves, subroots = _witnesses(leaves.drop("by"))
     subroots = stored(subroots)
     count = subroots.count()
     if not count:
-        return leaves.select("row.*", F.lit("").alias("subroot"), F.lit(None).cast("array<string>").alias("witness")), None
+        return leaves.select("row.*", F.lit("").alias("subroot"), F.col("steps").alias("witness")), None
     tops = subroots.select(F.lit(0).cast("long").alias("tree"), (F.col("tree") - 1).alias("position"), F.col("root").alias("digest"))
     over, whole = _witnesses(tops.withColumn("tree_size", F.lit(count).cast("long")))
     over = subroots.join(over.select((F.col("position") + 1).alias("tree"), F.col("steps").alias("over")), "tree")
-    full = leaves.join(steps, ["tree", "position"]).join(over, "tree")
-    return full.select("row.*", F.col("root").alias("subroot"), F.concat("steps", "over").alias("witness")), whole.first().root
+    return leaves.join(over, "tree").select("row.*", F.col("root").alias("subroot"), F.concat("steps", "over").alias("witness")), whole.first().root
 
 
 def witness_digest(witness: str | Column = "witness") -> Column:
