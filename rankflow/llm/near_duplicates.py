@@ -10,13 +10,15 @@ large families of copies in linear time. The centre is the document that meets
 the most others over all its buckets: of many edited copies, that is the one
 closest to what they share. Buckets whose documents are then still in different
 groups are searched exactly: every document outside the bucket's largest group
-is compared with all others. The search runs in cells of bounded size and
-returns only links that join groups, so pairs are never written out.
+is compared with all others, first on short signatures. Documents that may resemble
+each other form families, and each family is searched once more on full sets.
+Both searches run in cells of bounded size and return only links that join what
+was apart, so pairs are never written out.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,9 +29,9 @@ from rankflow.llm.components import connected_components
 from rankflow.llm.hashing import mixed, shingle_set
 from rankflow.llm.store import stored
 
-#: 32 bands of 4 bins: of pairs at similarity 0.8, about 1 in 20 million is missed; at 0.85, 1 in 10 billion.
-BANDS, ROWS = 32, 4
-BINS = BANDS * ROWS
+#: 42 bands of 6 bins: of pairs at similarity 0.8, about 1 in 300,000 is missed; at 0.85, 1 in 400 million.
+#: Of pairs at 0.4, which need no comparison, 16 per cent meet.
+BANDS, ROWS, BINS = 42, 6, 256
 #: Shingles in one block of a bucket's documents; a cell of the search holds two blocks. Each document counts as so many more.
 BLOCK, EACH = 200_000, 100
 #: For each bin, the order in which it looks for a full one.
@@ -50,7 +52,7 @@ def signature(shingles: np.ndarray) -> np.ndarray:
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:
-    bands = signature(shingles).reshape(BANDS, ROWS)
+    bands = signature(shingles)[: BANDS * ROWS].reshape(BANDS, ROWS)
     key = np.arange(BANDS, dtype=np.uint64)
     for column in bands.T:
         key = mixed(key * np.uint64(31) + column)
@@ -82,6 +84,52 @@ def _shingles(shingle: int):
     return run
 
 
+def _signatures(shingle: int):
+    """One byte of each signature value, and how many of its bins hold a hash of their own."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(t, shingle) for t in batch["text"]]
+            signed = [mixed(signature(s)).astype(np.uint8).tobytes() for s in sets]
+            own = [len(np.unique(s >> np.uint64(64 - BINS.bit_length() + 1))) for s in sets]
+            yield pd.DataFrame({"id": batch["id"], "signed": signed, "own": own})
+
+    return run
+
+
+def _possible(percent: int):
+    """Links of a cell between documents of different groups that may be similar; enough to connect all such.
+
+    Equal signature bytes estimate the similarity. A pair is given up only if the
+    estimate is six standard deviations too low: one similar pair in a billion.
+    """
+    least = percent / 100
+
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        signed = np.stack([np.frombuffer(s, np.uint8) for s in cell["signed"]])
+        ids, own, group = (cell[c].to_numpy() for c in ("id", "own", "group"))
+
+        def near(one: int) -> np.ndarray:
+            equal = (signed == signed[one]).mean(1)
+            error = np.sqrt(least * (1 - least) / np.minimum(own, own[one]))
+            return (equal >= least - 6 * error) & (group != group[one])
+
+        return _connecting(ids, np.arange(len(cell)), np.flatnonzero(~cell["inner"].to_numpy()), near)
+
+    return run
+
+
+def _connecting(ids: np.ndarray, part: np.ndarray, rows: np.ndarray, near: Callable[[int], np.ndarray]) -> pd.DataFrame:
+    """Of the links from each of ``rows`` to the rows ``near`` it, those that join parts still apart."""
+    part, links = part.copy(), []
+    for one in rows:
+        others = np.flatnonzero(near(one) & (part != part[one]))
+        met, first = np.unique(part[others], return_index=True)
+        links += [(ids[one], ids[others[at]]) for at in first]
+        part[np.isin(part, met)] = part[one]
+    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+
+
 def _confirmed(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -108,7 +156,7 @@ def near_duplicate_groups(docs: DataFrame, shingle: int, percent: int, id_column
     sketches = stored(texts.mapInPandas(_sketches(shingle), "id long, n long, x long, y long, bands array<long>"))
     # equal sets are one node: the smallest document that has the set
     nodes = stored(sketches.where("n > 0").groupBy("n", "x", "y").agg(F.min_by(F.struct("id", "bands"), "id").alias("first")).select("n", "x", "y", "first.id", "first.bands"))
-    in_bands = nodes.select("id", "n", F.explode("bands").alias("key"))
+    in_bands = nodes.select("id", "n", F.explode("bands").alias("key")).repartition("key")  # one shuffle for both uses below
     shared = in_bands.groupBy("key").agg(F.count("*").alias("k")).where("k > 1")
     buckets = stored(in_bands.join(shared, "key"))
 
@@ -138,7 +186,13 @@ def _links(texts: DataFrame, buckets: DataFrame, shingle: int, percent: int) ->
 
     group = F.coalesce("component", "id").alias("group")
     placed = stored(buckets.join(connected_components(links), "id", "left").select("key", "id", "n", group))
-    cells = stored(_cells(placed))
+    compared = placed.groupBy("key").agg(F.count("*").alias("k")).where("k = 2")  # by the centre
+    cells = stored(_cells(placed.join(compared, "key", "left_anti")))
+    signed = texts.join(cells.select("id").distinct(), "id", "left_semi").mapInPandas(_signatures(shingle), "id long, signed binary, own long")
+    alike = cells.join(signed, "id").groupBy("key", "cell").applyInPandas(_possible(percent), "a long, b long")
+    families = connected_components(alike)
+    families = families.union(families.select("component", "component").distinct()).withColumnRenamed("component", "key")
+    cells = stored(_cells(stored(families.join(placed.select("id", "n", "group").distinct(), "id").select("key", "id", "n", "group"))))
     sets = texts.join(cells.select("id").distinct(), "id", "left_semi").mapInPandas(_shingles(shingle), "id long, shingles binary")
     return links.union(stored(cells.join(sets, "id").groupBy("key", "cell").applyInPandas(_joining(percent), "a long, b long")))
 
@@ -183,16 +237,14 @@ def _joining(percent: int):
         ids, sizes = cell["id"].to_numpy(), np.array([len(s) for s in sets])
         values, flat = np.unique(np.concatenate(sets), return_inverse=True)
         owner, ends = np.repeat(np.arange(len(sets)), sizes), np.cumsum(sizes)
-        group, links = cell["group"].to_numpy().copy(), []
-        for one in np.flatnonzero(~cell["inner"].to_numpy()):
+
+        def near(one: int) -> np.ndarray:
             held = np.zeros(len(values), bool)
             held[flat[ends[one] - sizes[one] : ends[one]]] = True
             common = np.bincount(owner[held[flat]], minlength=len(sets))
-            near = np.flatnonzero((100 * common >= percent * (sizes + sizes[one] - common)) & (group != group[one]))
-            met, first = np.unique(group[near], return_index=True)
-            links += [(ids[one], ids[near[at]]) for at in first]
-            group[np.isin(group, met)] = group[one]
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            return 100 * common >= percent * (sizes + sizes[one] - common)
+
+        return _connecting(ids, cell["group"].to_numpy(), np.flatnonzero(~cell["inner"].to_numpy()), near)
 
     return run
 
