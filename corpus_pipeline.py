@@ -6,7 +6,7 @@ result is written as Parquet and read again as the next stage's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankflow.llm.decontaminate import item_windows, match_passages
@@ -18,6 +18,15 @@ from rankflow.llm.store import stored
 from rankflow.llm.toxicity import fit_severity, without_toxic
 
 
+def guarded(docs: DataFrame) -> tuple[DataFrame, list[Column]]:
+    """The documents with neutral names for columns that no stage reads, and how to select the columns back.
+
+    The operators name their own columns, which could otherwise replace some of the input.
+    """
+    names = {c: c if c in ("doc_id", "text", "source") else f"_input_{k}" for k, c in enumerate(docs.columns)}
+    return docs.withColumnsRenamed(names), [F.col(new).alias(c) for c, new in names.items()]
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Documents that are not toxic, judged by a model of the labelled ones."""
     labels = table(spark, input_dir, "labels").select("doc_id", "toxic")
@@ -33,19 +42,24 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, input_dir: str) -
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Documents without any ten consecutive words of a benchmark item."""
+    docs, columns = guarded(docs)
     found = match_passages(docs, item_windows(table(spark, input_dir, "benchmark")))
-    return found.where(F.size("matches") == 0).select(docs.columns)
+    return found.where(F.size("matches") == 0).select(columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
     """Every document as often as the mix of sources takes it."""
+    docs, columns = guarded(docs)
     mixed = mix_to_targets(docs, stored(source_targets(docs))).where("copies > 0")
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(docs.columns)
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(columns)
 
 
 def shard(spark: SparkSession, docs: DataFrame, input_dir: str) -> DataFrame:
-    """The corpus in 40 shards of near-equal bytes, each row with its shard and slot."""
-    return shard_by_bytes(docs, 40)
+    """The corpus in 40 shards of near-equal bytes, each row with its ``shard`` and ``slot``.
+
+    Input columns of these two names are kept as ``input_shard`` and ``input_slot``.
+    """
+    return shard_by_bytes(docs.withColumnsRenamed({"shard": "input_shard", "slot": "input_slot"}), 40)
 
 
 STAGES = [
