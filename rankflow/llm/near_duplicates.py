@@ -34,6 +34,8 @@ from rankflow.llm.store import stored
 BANDS, ROWS, BINS = 42, 6, 256
 #: Shingles in one block of a bucket's documents; a cell of the search holds two blocks. Each document counts as so many more.
 BLOCK, EACH = 200_000, 100
+#: Up to so many ids (64 MB) are sent to the texts; with more, the texts are shuffled to them.
+SENT_IDS = 8_000_000
 #: For each bin, the order in which it looks for a full one.
 ORDERS = np.argsort(mixed(np.arange(1, BINS * BINS + 1, dtype=np.uint64)).reshape(BINS, BINS), axis=1)
 
@@ -188,12 +190,12 @@ def _links(texts: DataFrame, buckets: DataFrame, shingle: int, percent: int) ->
     placed = stored(buckets.join(connected_components(links), "id", "left").select("key", "id", "n", group))
     compared = placed.groupBy("key").agg(F.count("*").alias("k")).where("k = 2")  # by the centre
     cells = stored(_cells(placed.join(compared, "key", "left_anti")))
-    signed = texts.join(cells.select("id").distinct(), "id", "left_semi").mapInPandas(_signatures(shingle), "id long, signed binary, own long")
+    signed = _only(texts, cells.select("id")).mapInPandas(_signatures(shingle), "id long, signed binary, own long")
     alike = cells.join(signed, "id").groupBy("key", "cell").applyInPandas(_possible(percent), "a long, b long")
     families = connected_components(alike)
     families = families.union(families.select("component", "component").distinct()).withColumnRenamed("component", "key")
     cells = stored(_cells(stored(families.join(placed.select("id", "n", "group").distinct(), "id").select("key", "id", "n", "group"))))
-    sets = texts.join(cells.select("id").distinct(), "id", "left_semi").mapInPandas(_shingles(shingle), "id long, shingles binary")
+    sets = _only(texts, cells.select("id")).mapInPandas(_shingles(shingle), "id long, shingles binary")
     return links.union(stored(cells.join(sets, "id").groupBy("key", "cell").applyInPandas(_joining(percent), "a long, b long")))
 
 
@@ -249,9 +251,14 @@ def _joining(percent: int):
     return run
 
 
+def _only(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    ids = stored(ids.distinct())
+    return texts.join(F.broadcast(ids) if ids.count() <= SENT_IDS else ids, "id", "left_semi")
+
+
 def _confirm(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(texts.join(ids, "id", "left_semi").mapInPandas(_shingles(shingle), "id long, shingles binary"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    sets = stored(_only(texts, ids).mapInPandas(_shingles(shingle), "id long, shingles binary"))
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("right"))
     return pairs.join(left, "a").join(right, "b").mapInPandas(_confirmed(percent), "a long, b long")
