@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rankflow.schemas import INPUTS
 from rankflow.sinks.day_tables import create_day_table, fresh_store, read_day_table
-from rankflow.sources.tables import read_input, stream_input
-from rankflow.streaming.rankings import Dimensions, footrule_stream, placement_stream, sales_stream
+from rankflow.sources.tables import Inputs, read_input, stream_input
+from rankflow.streaming.rankings import Dimensions, catalog_stream, footrule_stream, placement_stream, sales_stream
 
 
 def _dims(spark: SparkSession, input_dir: str) -> Dimensions:
@@ -55,3 +56,12 @@ def streamed_footrule(spark: SparkSession, input_dir: str) -> DataFrame:
     )
     stream.finish()
     return read_day_table(spark, store, "footrule_distance")
+
+
+def streamed_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The rank collection kept right while all six tables, the catalog included, arrive as streams."""
+    store = fresh_store(spark)
+    create_day_table(spark, store, "rank_collection")
+    streams = {name: stream_input(spark, input_dir, name, max_files_per_trigger=1) for name in INPUTS}
+    catalog_stream(spark, Inputs(**streams), store, available_now=True).finish()
+    return read_day_table(spark, store, "rank_collection")

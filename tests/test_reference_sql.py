@@ -72,6 +72,7 @@ STORED_JOBS = {
     "placement_rank_stream": streams.streamed_placement,
     "sales_rank_stream": streams.streamed_sales,
     "footrule_distance_stream": streams.streamed_footrule,
+    "catalog_follow_stream": streams.streamed_catalog,
 }
 
 

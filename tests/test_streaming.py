@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from rankflow import schemas
 from rankflow.plans import rankings
+from rankflow.plans.jobs.rankings import collection_of
 from rankflow.sinks import fresh_store, read_day_table
-from rankflow.sources.tables import read_input, stream_input
+from rankflow.sources.tables import Inputs, read_input, stream_input
 from rankflow.streaming import footrule_stream, placement_stream
+from rankflow.streaming import rankings as streaming
 from rankflow.streaming.rankings import Dimensions
 from tests.oracle import data_dir, normalise, spark_rows
 
@@ -68,3 +70,46 @@ def test_footrule_stream_matches_batch(spark):
     r = rankings.preference_rank(t["preferences"])
     want = compare.footrule_distance(compare.rank_alignment(compare.rank_collection(p, s, r)))
     assert normalise(spark_rows(read_day_table(spark, store, "footrule_distance"))) == normalise(spark_rows(want))
+
+
+def _land(spark, folder, name, rows, number):
+    """Adds a file to an input table in ``folder``."""
+    tmp = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    rows.coalesce(1).write.mode("overwrite").parquet(tmp)
+    (f,) = [x for x in os.listdir(tmp) if x.endswith(".parquet")]
+    os.rename(os.path.join(tmp, f), os.path.join(folder, f"{name}_{number:02d}.parquet"))
+
+
+def test_catalog_rows_correct_stored_days_in_any_order(spark, monkeypatch):
+    """Facts land before the catalog that explains them, each step in a restarted stream."""
+    monkeypatch.setattr(streaming, "MOST_DELTAS", 1)  # deltas are merged all the time
+    src, folder = data_dir("odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    t = {n: read_input(spark, src, n) for n in schemas.INPUTS}
+    half = {n: [df.where(F.pmod(F.xxhash64(*df.columns), F.lit(2)) == k) for k in (0, 1)] for n, df in t.items()}
+    steps = [
+        {"impressions": 0, "spu_map": 0, "preferences": 0},
+        {"order_lines": 0, "goods_dim": 0, "title_dim": 1},
+        {"impressions": 1, "preferences": 1, "goods_dim": 1},
+        {"order_lines": 1, "title_dim": 0},
+        {"spu_map": 1},
+    ]
+    store = fresh_store(spark, "test_stream")
+    for number, step in enumerate(steps):
+        for name, part in step.items():
+            _land(spark, folder, name, half[name][part], number)
+        streams = Inputs(**{n: stream_input(spark, folder, n, 1) for n in schemas.INPUTS})
+        streaming.catalog_stream(spark, streams, store, available_now=True).finish()
+    want = collection_of(Inputs(**t))
+    assert normalise(spark_rows(read_day_table(spark, store, "rank_collection"))) == normalise(spark_rows(want))
+
+
+def test_files_read_stay_bounded_and_replays_exact(spark):
+    store, day, name = fresh_store(spark, "test_stream"), 20251101, streaming.ORDER_DELTAS
+    row = spark.createDataFrame([("c", "t", 1, day), (None, None, None, day)], "cid string, product_title string, units long, imp_date long").coalesce(1)
+    for batch_id in range(40):
+        for _ in range(1 + (batch_id % 10 == 9)):  # now and then a batch is replayed
+            streaming._write_deltas(spark, row, store, name, batch_id)
+        live = streaming._live_deltas(spark, store, name, day)
+        assert len(live) <= streaming.MOST_DELTAS + 2
+    total = streaming._read_deltas(spark, store, name, [day]).groupBy("cid").agg(F.sum("units").alias("n")).collect()
+    assert {r.cid: r.n for r in total} == {"c": 40, None: None}
