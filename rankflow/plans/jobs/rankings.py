@@ -33,6 +33,11 @@ def collection_of(i: Inputs, first_day=None, last_day=None, keep_type: bool = Fa
     return compare.rank_collection(p, s, r, first_day, last_day, keep_type=keep_type)
 
 
+def month_rankings(i: Inputs) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The placement, sales and preference ranking of the analysis month."""
+    return _rankings(i, DEFAULT_RUN.first_day, DEFAULT_RUN.last_day)
+
+
 def _month_collection(i: Inputs) -> DataFrame:
     return collection_of(i, DEFAULT_RUN.first_day, DEFAULT_RUN.last_day)
 

@@ -130,3 +130,27 @@ def store_checked(spark: SparkSession, checked: DataFrame, store: TableStore, na
     spark.sql(f"CREATE TABLE IF NOT EXISTS {store.name(name + '_passed')} (\n  {columns}\n) USING parquet LOCATION '{folder}/verdict=clean'")
     spark.sql(f"CREATE OR REPLACE VIEW {clean_name} AS SELECT {data_cols} FROM {store.name(name + '_passed')}")
     return clean_name, bad_name
+
+
+# ----------------------------------------------------------- client retries
+
+
+def unique_events(log: DataFrame) -> DataFrame:
+    """One row per event of a keyed log: retries differ in nothing but ``imp_hour``.
+
+    The earliest hour is kept and ``sends`` counts the rows. NULL equals NULL. Events
+    that share an id but differ elsewhere stay apart, as do equal ones with
+    different ids, which are real repeated views.
+    """
+    same = [c for c in log.columns if c != "imp_hour"]
+    counted = log.groupBy(*same).agg(F.min("imp_hour").alias("imp_hour"), F.count(F.lit(1)).alias("sends"))
+    return counted.select(*log.columns, "sends")
+
+
+def store_events(log: DataFrame, store: TableStore, table: str = "impressions") -> DataFrame:
+    """Stores the unique events sorted by hour, as a log the placement ranking can read; returns it."""
+    events = unique_events(log)
+    path = store.location(f"{table}.parquet")
+    # sorted, so that a range of hours reads few row groups
+    events.repartitionByRange("imp_hour", "event_id").sortWithinPartitions("imp_hour").write.parquet(path)
+    return log.sparkSession.read.schema(events.schema).parquet(path)

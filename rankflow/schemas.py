@@ -69,6 +69,10 @@ SPU_MAP = _struct(
     ("product_title", _S, "exact listing title it covers"),
 )
 
+KEYED_IMPRESSIONS = T.StructType(
+    [T.StructField("event_id", _L, True, {"comment": "id the client gives an event; retries repeat it"}), *IMPRESSIONS]
+)
+
 INPUTS: dict[str, T.StructType] = {
     "impressions": IMPRESSIONS,
     "order_lines": ORDER_LINES,
@@ -78,6 +82,12 @@ INPUTS: dict[str, T.StructType] = {
     "spu_map": SPU_MAP,
 }
 
+# Tables that only some jobs read.
+OTHER_INPUTS: dict[str, T.StructType] = {
+    "preference_trials": PREFERENCES,
+    "keyed_impressions": KEYED_IMPRESSIONS,
+}
+
 # Stored outputs. imp_date is the partition column and comes last on disk,
 # the order Spark keeps for partitioned tables.
 PLACEMENT_RANK = _struct(

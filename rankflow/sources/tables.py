@@ -16,7 +16,8 @@ def input_path(input_dir: str, name: str) -> str:
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
     """One raw input read as Parquet with its declared schema (no inference)."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(input_path(input_dir, name))
+    schema = (schemas.INPUTS | schemas.OTHER_INPUTS)[name]
+    return spark.read.schema(schema).parquet(input_path(input_dir, name))
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("impressions", "order_lines", "preferences", "title_dim", "goods_dim", "spu_map")
+TABLES = ("impressions", "order_lines", "preferences", "title_dim", "goods_dim", "spu_map", "preference_trials", "keyed_impressions")
 
 
 def data_dir(scale: str) -> str:

@@ -3,7 +3,7 @@ scale and on the tables with nulls, repeated rows and repeated keys."""
 
 import pytest
 
-from rankflow.plans.jobs import batch, quality, rankings, reference_sql, steps, streams
+from rankflow.plans.jobs import batch, insight, quality, rankings, reference_sql, steps, streams
 from tests.oracle import assert_same, data_dir
 
 JOBS = {
@@ -38,6 +38,12 @@ JOBS = {
     "window_rerank_conditional": rankings.preference_reranked,
     "sort_by_group_rank": rankings.placement_report,
     "sort_by_ordinal": rankings.collection_report,
+    "consensus_order": insight.consensus,
+    "footrule_by_pair_month": insight.month_distances,
+    "impressions_deduplicate": insight.unique_events,
+    "preference_model_drift": insight.trial_drift,
+    "spu_funnel": insight.family_funnel,
+    "spu_rank_history": insight.family_history,
     "scan_day_partition": steps.order_lines_of_day,
     "scan_day_hours": steps.impressions_of_day,
     "scan_closing_snapshot": steps.closing_snapshots,
