@@ -85,16 +85,19 @@ def find_candidates(docs: DataFrame, words: frozenset[str], id_column: str = "do
     return source.mapInArrow(run, f"id {kind}, start long, token string, path string, before string, after string, features array<double>")
 
 
-def fit_filter(labelled: DataFrame, seed: int = 7) -> RandomForestClassificationModel:
-    """A forest from candidates with a ``secret`` label of 0 or 1; null labels are left out."""
+def fit_filter(labelled: DataFrame, seed: int = 7) -> RandomForestClassificationModel | None:
+    """A forest from candidates with a ``secret`` label of 0 or 1; None if all labels are null."""
     usable = labelled.where("secret is not null")
     share = min(1.0, LABELLED / max(usable.count(), 1))
     chosen = F.pmod(F.xxhash64("token", "id", "start"), F.lit(1 << 30)) < int(share * (1 << 30))
     rows = usable.where(chosen).select(array_to_vector("features").alias("features"), F.col("secret").cast("double").alias("label"))
-    return RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(rows.checkpoint())
+    rows = rows.checkpoint()
+    return None if rows.isEmpty() else RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(rows)
 
 
-def judge(model: RandomForestClassificationModel, candidates: DataFrame) -> DataFrame:
-    """Adds ``chance``, the forest's vote that a candidate is a secret."""
+def judge(model: RandomForestClassificationModel | None, candidates: DataFrame) -> DataFrame:
+    """Adds ``chance``, the forest's vote that a candidate is a secret; null without a forest."""
+    if model is None:
+        return candidates.drop("features").withColumn("chance", F.lit(None).cast("double"))
     voted = model.transform(candidates.withColumn("vector", array_to_vector("features")).withColumnRenamed("features", "numbers").withColumnRenamed("vector", "features"))
     return voted.select(*(c for c in candidates.columns if c != "features"), vector_to_array("probability")[1].alias("chance"))

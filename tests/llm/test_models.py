@@ -74,6 +74,9 @@ def test_forest_tells_secrets_from_numbers(spark):
     model = secrets.fit_filter(found.where("id < 140"))
     judged = secrets.judge(model, found.where("id >= 140")).collect()
     assert len(judged) == 60 and all((r.chance > 0.5) == (r.id % 2 == 1) for r in judged)
+    unknown = found.withColumn("secret", F.lit(None).cast("int"))
+    for rows in (unknown, unknown.limit(0)):
+        assert secrets.judge(secrets.fit_filter(rows), rows).where("chance is not null").count() == 0
 
 
 @pytest.mark.parametrize(
