@@ -18,9 +18,15 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.llm.store import stored
-
-CANDIDATE = re.compile(r"(?=[A-Za-z+/_-]*[0-9])[A-Za-z0-9+/_-]{16,512}")
+from rankflow.llm.store import delete_at_end, new_path, stored
+
+#: Whole runs of these characters are candidates if they hold a digit.
+TOKEN = re.compile(r"[A-Za-z0-9+/_-]{16,}")
+DIGIT = re.compile(r"[0-9]")
+#: d, l, u and s for digits, lower case, upper case and signs.
+KINDS = str.maketrans({c: "d" if c.isdigit() else "u" if c.isupper() else "l" if c.islower() else "s" for c in map(chr, range(128))})
+CHANGE = re.compile(r"d(?=[lus])|l(?=[dus])|u(?=[dls])|s(?=[dlu])")
+LETTERS = re.compile(r"[a-z]{4,}")
 #: Characters read on either side of a candidate for its neighbouring words.
 BESIDE = 60
 #: Places for hashed neighbouring words and paths.
@@ -43,20 +49,22 @@ def dictionary(docs: DataFrame, text: str = "text") -> frozenset[str]:
 
 def _covered(token: str, words: frozenset[str]) -> float:
     """Share of the token's characters that dictionary words cover, longest first from the left."""
-    at = covered = 0
-    while at < len(token) - 3:
-        size = next((k for k in range(12, 3, -1) if token[at : at + k] in words), 0)
-        covered += size
-        at += size or 1
+    covered = 0
+    for letters in LETTERS.findall(token):
+        at = 0
+        while at < len(letters) - 3:
+            size = next((k for k in range(12, 3, -1) if letters[at : at + k] in words), 0)
+            covered += size
+            at += size or 1
     return covered / len(token)
 
 
 def describe(token: str, path: str | None, before: str, after: str, words: frozenset[str]) -> list[float]:
     """The numbers by which a candidate is judged."""
-    kinds = ["d" if c.isdigit() else "s" if c in "+/_-" else "u" if c.isupper() else "l" for c in token]
-    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / max(len(token) - 1, 1)
+    kinds = token.translate(KINDS)
+    changes = len(CHANGE.findall(kinds)) / max(len(token) - 1, 1)
     shares = [kinds.count(k) / len(token) for k in "dlus"]
-    hexadecimal = sum(c in "0123456789abcdefABCDEF" for c in token) / len(token)
+    hexadecimal = sum(map(token.count, "0123456789abcdefABCDEF")) / len(token)
     slots = [0.0] * (WORD_SLOTS + PATH_SLOTS)
     for side, text in (("<", WORD.findall(before.lower())[-3:]), (">", WORD.findall(after.lower())[:2])):
         for word in text:
@@ -74,7 +82,9 @@ def find_candidates(docs: DataFrame, words: frozenset[str], id_column: str = "do
         for batch in batches:
             rows = []
             for i, (text_, path_) in enumerate(zip(batch.column("text").to_pylist(), batch.column("path").to_pylist(), strict=True)):
-                for m in CANDIDATE.finditer(text_ or ""):
+                for m in TOKEN.finditer(text_ or ""):
+                    if not DIGIT.search(m[0]):
+                        continue
                     before, after = text_[max(0, m.start() - BESIDE) : m.start()], text_[m.end() : m.end() + BESIDE]
                     rows.append((i, m.start(), m[0], path_, before, after, describe(m[0], path_, before, after, words)))
             kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.list_(pa.float64()))
@@ -92,7 +102,13 @@ def fit_filter(labelled: DataFrame, seed: int = 7) -> RandomForestClassification
     chosen = F.pmod(F.xxhash64("token", "id", "start"), F.lit(1 << 30)) < int(share * (1 << 30))
     rows = usable.where(chosen).select(array_to_vector("features").alias("features"), F.col("secret").cast("double").alias("label"))
     rows = rows.checkpoint()
-    return None if rows.isEmpty() else RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(rows)
+    if rows.isEmpty():
+        return None
+    # a model read from a folder holds its trees alone, and no tables of the fit that tasks would be sent
+    path = new_path(rows.sparkSession, "forest")
+    RandomForestClassifier(numTrees=30, maxDepth=8, seed=seed).fit(rows).save(path)
+    delete_at_end(rows.sparkSession, path)
+    return RandomForestClassificationModel.load(path)
 
 
 def judge(model: RandomForestClassificationModel | None, candidates: DataFrame) -> DataFrame:

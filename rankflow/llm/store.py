@@ -10,16 +10,26 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rankflow.sinks.day_tables import shared_folder
 
 
+def new_path(spark: SparkSession, kind: str) -> str:
+    """A path of its own in the shared folder."""
+    return f"{shared_folder(spark).rstrip('/')}/{kind}-{uuid.uuid4().hex}"
+
+
+def delete_at_end(spark: SparkSession, path: str) -> None:
+    """Has a folder just written under a ``new_path`` deleted when the session's JVM ends."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` to a new folder of its own and returns the table read from it."""
     spark = df.sparkSession
-    path = f"{shared_folder(spark).rstrip('/')}/stored-{uuid.uuid4().hex}"
+    path = new_path(spark, "stored")
     df.write.parquet(path)
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    delete_at_end(spark, path)
     return spark.read.schema(df.schema).parquet(path)

@@ -1,6 +1,7 @@
 """Vectors, learned models and page texts. All texts and credentials are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 import pytest
@@ -79,6 +80,24 @@ def test_forest_tells_secrets_from_numbers(spark):
         assert secrets.judge(secrets.fit_filter(rows), rows).where("chance is not null").count() == 0
 
 
+def test_long_runs_are_whole_candidates_and_take_linear_time(spark):
+    key = "a1B2" * 5000
+    rows = [(1, "x" * 1_000_000, None), (2, f"key={key} end", "repo"), (3, "9" * 15, None), (4, "", None), (5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    began = time.monotonic()
+    assert not [m for m in secrets.TOKEN.finditer("x" * 1_000_000) if secrets.DIGIT.search(m[0])]
+    assert time.monotonic() - began < 1
+    assert [(r.id, r.start, r.token) for r in secrets.find_candidates(docs, frozenset()).collect()] == [(2, 4, key)]
+
+
+def test_features_of_a_candidate():
+    numbers = secrets.describe("passwordAB12-ff", None, "", "", frozenset({"pass", "password"}))
+    kinds = "lllllllluuddsll"
+    changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / 14
+    shares = [kinds.count(k) / 15 for k in "dlus"]
+    assert numbers[:9] == pytest.approx([15, changes, *shares, 8 / 15, 13 / 15, 8 / 15])
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
