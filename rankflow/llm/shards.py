@@ -22,6 +22,8 @@ from rankflow.llm.store import stored
 SLICES = 1 << 15
 #: Leading key bits under which a row looks up the cuts near it.
 LOOKUP_BITS = 12
+#: Runs of a shard, at least, and the bytes that one run holds at most, give or take a cut's error.
+LEAST_RUNS, RUN_BYTES = 16, 1 << 30
 ROW_BYTES = 16
 KEY_BITS = 128
 HALF = 1 << 63
@@ -38,14 +40,15 @@ def shard_by_bytes(
     id_column: str = "doc_id",
     text: str = "text",
     tolerance: float = 0.01,
-    runs_per_shard: int = 16,
+    run_bytes: int = RUN_BYTES,
 ) -> DataFrame:
     """Adds ``shard`` (0 to ``shards - 1``) and ``slot`` to every row.
 
     ``slot`` numbers the rows of a shard from 0 without gaps, in key order.
-    A shard is made of ``runs_per_shard`` runs that are sorted apart from each
-    other, so no task holds a whole shard. ``tolerance`` is the accepted error
-    of a cut as a share of a shard's bytes; a cut never falls inside a row.
+    A shard is made of runs of about ``run_bytes`` or less that are sorted
+    apart from each other, so what one task sorts does not grow with the
+    table. ``tolerance`` is the accepted error of a cut as a share of a
+    shard's bytes; a cut never falls inside a row.
 
     Null texts and ids are ordinary values. Rows that repeat both id and text
     stay together. An empty table gives an empty table. Columns named
@@ -54,7 +57,9 @@ def shard_by_bytes(
     kept = [c for c in rows.columns if c not in ("shard", "slot")]
     high, low = F.xxhash64(F.col(text)), F.xxhash64(F.col(id_column), F.lit("id"))
     keys = stored(rows.select(high.alias("high"), low.alias("low"), row_size(text).alias("size")))
-    cuts = _cuts(keys, shards * runs_per_shard, tolerance * runs_per_shard)
+    total = keys.agg(F.sum("size")).first()[0] or 0
+    runs_per_shard = max(LEAST_RUNS, -(-total // (shards * run_bytes)))
+    cuts = _cuts(keys, total, shards * runs_per_shard, min(tolerance * runs_per_shard, 0.5))
     place = _runs(keys.sparkSession, cuts)
 
     run = F.col("base") + F.size(F.filter("cuts", lambda c: c <= F.struct("high", "low")))
@@ -79,13 +84,12 @@ def shard_by_bytes(
     )
 
 
-def _cuts(keys: DataFrame, runs: int, tolerance: float) -> list[int]:
+def _cuts(keys: DataFrame, total: int, runs: int, tolerance: float) -> list[int]:
     """``runs - 1`` ascending key positions that cut the bytes into equal runs.
 
     A position is the 128-bit number of ``high`` and ``low``, each moved up
     to start at 0.
     """
-    total = keys.agg(F.sum("size")).first()[0] or 0
     # an open slice, by its first position: bytes before it and the targets in it
     open_slices = {0: (0, [total * k // runs for k in range(1, runs)])} if total else {}
     texts: dict[int, tuple[int, list[int]]] = {}  # open slices that one text fills, to be cut by id

@@ -120,6 +120,10 @@ def test_shards_are_even_and_keep_every_row(spark, docs, no_docs):
     assert sorted(rows["doc_id"]) == list(range(3000)) and len(by_shard) == 7
     assert all(sorted(g["slot"]) == list(range(len(g))) for _, g in by_shard)
     assert by_shard["size"].sum().max() - by_shard["size"].sum().min() <= 0.04 * rows["size"].sum() / 7
+    short = shards.shard_by_bytes(hot, 7, run_bytes=int(rows["size"].sum() / 7 / 100)).select("*", shards.row_size().alias("size")).toPandas()
+    by_shard = short.groupby("shard")
+    assert sorted(short["doc_id"]) == list(range(3000)) and all(sorted(g["slot"]) == list(range(len(g))) for _, g in by_shard)
+    assert by_shard["size"].sum().max() - by_shard["size"].sum().min() <= 0.04 * rows["size"].sum() / 7
 
     odd = docs.union(docs)  # every row twice, and a column named like the result's
     assert sorted(r.doc_id for r in shards.shard_by_bytes(odd, 3).collect()) == sorted(2 * [r[0] for r in _rows()])
