@@ -20,19 +20,33 @@ PAY_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 CID_PATH = "$.cur_pg.cid"
 
+# Spark's JSON readers accept more than JSON unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json(text: Column | str) -> Column:
+    """True when the whole text is one JSON value; False for NULL.
+
+    The readers stop after the first value, so the text is read as the first
+    of two elements of a list. Anything after its value is then an error, or
+    moves the second element from its place.
+    """
+    elements = F.from_json(F.concat(F.lit("["), _col(text), F.lit(',"end of text"]')), "array<string>", STRICT_JSON)
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, 1) == "end of text"), F.lit(False))
+
+
 def content_id(udf_kv: Column | str = "udf_kv") -> Column:
     """Content id of the page, ``$.cur_pg.cid`` of the JSON context, as text.
 
-    NULL when the context is NULL, is not JSON (truncated text included),
-    or the path is absent or JSON null. Numbers and objects come back as
+    NULL when the context is NULL, is not JSON (truncated text, single quotes
+    and trailing text included), or the path is absent or JSON null. Numbers and objects come back as
     their JSON text.
     """
-    return F.get_json_object(_col(udf_kv), CID_PATH)
+    return F.when(is_json(udf_kv), F.get_json_object(_col(udf_kv), CID_PATH))
 
 
 def one_based_position(item_idx: Column | str = "item_idx") -> Column:

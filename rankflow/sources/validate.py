@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankflow.functions.parsing import CID_PATH, one_based_position, pay_day, valid_pay_time
+from rankflow.functions.parsing import CID_PATH, is_json, one_based_position, pay_day, valid_pay_time
 
 
 def _reasons(*checks: tuple[str, Column]) -> Column:
@@ -22,7 +22,7 @@ def impression_reasons(log: DataFrame) -> DataFrame:
     that does not parse to a position; NULL is fine), ``goods_id_null``.
     """
     udf_kv = F.col("udf_kv")
-    invalid_json = udf_kv.isNull() | F.try_parse_json(udf_kv).isNull()
+    invalid_json = ~is_json(udf_kv)
     return log.withColumn(
         "reasons",
         _reasons(

@@ -32,6 +32,12 @@ def test_one_based_position(spark, text, pos):
         ('{"cur_pg":{"cid":null}}', None),
         ('{"cur_pg":{"cid":"c3"', None),  # truncated
         ('{bad', None),
+        ("{'cur_pg':{'cid':'c5'}}", None),
+        ('{"cur_pg":{"cid":"c5"}} junk', None),
+        ('{"cur_pg":{"cid":"c5"}}]', None),
+        ('{"cur_pg":{"cid":"c5"}},{}', None),
+        ('{"cur_pg":{"cid":"c5"},"n":NaN}', None),
+        ('{"cur_pg":{"cid":"c6"},"n":1,"n":2}', "c6"),  # repeated names are valid
         (None, None),
         ('{"ref_pg":{"cid":"c4"}}', None),
         ('{"cur_pg":{"cid":"a\\u00e9b"}}', "aéb"),
