@@ -5,11 +5,12 @@ after the class of the word before it, times that of the word within its
 class. Exchange clustering finds the classes: each word in turn moves to the
 class that makes the training text most likely.
 
-Frequent words move one by one; rarer ones, known or not, move with all rare
-words of the same ending. That bounds the tables a task holds, whatever the
-size of the vocabulary. Word counts, class transitions and the clustering
-itself use all training text. Each task exchanges its own block of words
-against the whole corpus' counts, then the blocks' moves are put together.
+Frequent words are exchanged one by one, and all others of one ending together.
+The exchange needs only the corpus' counts of neighbouring classes, which tasks
+add up, so it runs on the driver in bounded memory. Then tasks move each other
+common word, up to a million of them, from the class of its ending to the one
+that fits its own neighbours best. Only words rarer than that, and unknown
+ones, keep the class of their ending. All counts use all training text.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ from rankflow.llm.store import stored
 END = b"\n"
 #: A word or an ending with at least this share of all tokens is clustered by itself, so at most 8,192 of each are.
 OWN_SHARE = 1 / 8192
-#: The counts of words with at least this share, at most a million, are sent to every task; others are joined.
+#: Words with at least this share, at most a million, are known to every task and get a class of their own; the counts of others are joined.
 COMMON_SHARE = 1e-6
+#: How much likelier (as a logarithm) a class must make a common word's neighbours than the class of its ending.
+SPELLING = 2.0
 #: Distinct words that one task counts before it hands them on.
 HELD_WORDS = 400_000
 
@@ -43,21 +46,31 @@ def tokens(text: str | None) -> list[bytes]:
 
 @dataclass
 class Units:
-    """What moves between classes together: a frequent word, or all other words of one ending."""
+    """Numbers for words: one for each common word, the end first, and one for all other words of an ending.
+
+    ``group`` says which numbers are exchanged together: each of the first
+    ``alone`` words is by itself, and the others are with their ending.
+    """
 
     words: dict[bytes, int]
     endings: dict[bytes, int]
+    alone: int
+
+    def __post_init__(self) -> None:
+        by_ending = Units({}, self.endings, 0).of(list(self.words)[self.alone :]) if self.alone else []
+        last = np.arange(len(self.endings) + 256)
+        self.group = np.concatenate([np.arange(self.alone), *(self.alone + np.asarray(x, np.int64) for x in (by_ending, last))])
 
     def __len__(self) -> int:
         return len(self.words) + len(self.endings) + 256
 
     def of(self, words: list[bytes]) -> np.ndarray:
-        own, endings, last = self.words.get, self.endings.get, len(self.words) + len(self.endings)
+        own, endings, first, last = self.words.get, self.endings.get, len(self.words), len(self.endings)
         out = [own(w, -1) for w in words]
         for i, unit in enumerate(out):
             if unit < 0:
-                out[i] = endings(words[i][-3:], last + words[i][-1])
-        return np.array(out, np.uint16)
+                out[i] = first + endings(words[i][-3:], last + words[i][-1])
+        return np.array(out, np.int32)
 
 
 @dataclass
@@ -66,12 +79,13 @@ class ClassModel:
 
     vocabulary: DataFrame
     units: Units
+    #: The class and the count of each of the units' numbers; endings have no count.
     classes: np.ndarray
+    counts: np.ndarray
     train_tokens: int
     distinct: int
     #: log10 of a class after another, less the log10 of all that the class emits.
     step: np.ndarray
-    common: dict[bytes, int]
 
 
 def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,18 +99,24 @@ def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame({"word": list(counts), "n": list(counts.values())})
 
 
-def _neighbours(units: int, classes: np.ndarray, k: int):
+def _pairs(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all neighbouring tokens, left and right. Every text follows an end, which is number 0."""
+    ids = np.concatenate([np.frombuffer(bytes(4) + t, np.int32) for t in texts])
+    starts = np.cumsum([0, *(len(t) // 4 + 1 for t in texts)])[:-1]
+    real = np.ones(len(ids), bool)
+    real[starts] = False
+    return ids[:-1][real[1:]], ids[1:][real[1:]]
+
+
+def _neighbours(group: np.ndarray, classes: np.ndarray, k: int):
     """Per task: how often each class stands before and after each unit, and each unit after itself."""
 
+    units = len(classes)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         before, after, itself = (np.zeros(n, np.int64) for n in (units * k, units * k, units))
         for batch in batches:
-            # every text follows an end, which is unit 0
-            ids = np.concatenate([np.frombuffer(b"\0\0" + u, np.uint16) for u in batch["units"]]).astype(np.int64)
-            starts = np.cumsum([0, *(len(u) // 2 + 1 for u in batch["units"])])[:-1]
-            real = np.ones(len(ids), bool)
-            real[starts] = False
-            left, right = ids[:-1][real[1:]], ids[1:][real[1:]]
+            left, right = (group[ids] for ids in _pairs(batch["units"]))
             same = left == right
             itself += np.bincount(left[same], minlength=units)
             left, right = left[~same], right[~same]
@@ -110,9 +130,10 @@ def _neighbours(units: int, classes: np.ndarray, k: int):
     return run
 
 
-def _count_neighbours(encoded: DataFrame, units: int, classes: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+def _count_neighbours(encoded: DataFrame, group: np.ndarray, classes: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """The sums of ``_neighbours`` over all text, and how often each class follows each."""
-    counted = encoded.mapInPandas(_neighbours(units, classes, k), "at long, before long, after long, itself long")
+    units = len(classes)
+    counted = encoded.mapInPandas(_neighbours(group, classes, k), "at long, before long, after long, itself long")
     rows = counted.groupBy("at").agg(*(F.sum(c).alias(c) for c in ("before", "after", "itself"))).toPandas()
     before, after, itself = np.zeros((3, units * k))
     for name, into in (("before", before), ("after", after), ("itself", itself)):
@@ -123,6 +144,55 @@ def _count_neighbours(encoded: DataFrame, units: int, classes: np.ndarray, k: in
     return before, after, itself.sum(1), between
 
 
+def _count_transitions(encoded: DataFrame, classes: np.ndarray, k: int) -> np.ndarray:
+    """How often each class follows each, by the class of every number."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(k * k, np.int64)
+        for batch in batches:
+            left, right = (classes[ids] for ids in _pairs(batch["units"]))
+            n += np.bincount(left * k + right, minlength=k * k)
+        yield pd.DataFrame({"at": np.arange(k * k), "n": n})
+
+    between = np.zeros(k * k)
+    for row in encoded.mapInPandas(run, "at long, n long").groupBy("at").agg(F.sum("n").alias("n")).collect():
+        between[row["at"]] = row.n
+    return between.reshape(k, k)
+
+
+def _place_common(encoded: DataFrame, units: Units, classes: np.ndarray, k: int) -> np.ndarray:
+    """The classes after each common word that was exchanged with its ending has moved to its own best one."""
+    between = _count_transitions(encoded, classes, k)
+    share = (between.sum(0) + 1) / (between.sum() + k)
+    follows = np.log((between + 5 * share) / (between.sum(1, keepdims=True) + 5))
+    # a word before another: the class follows it and emits the word; a word after: it follows the class
+    fit = np.concatenate([follows - np.log(between.sum(0) + 1), follows.T])
+    first, last = units.alone, len(units.words)
+
+    def contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            left, right = _pairs(batch["units"])
+            near = np.concatenate([classes[left], k + classes[right]])
+            words = np.concatenate([right, left]).astype(np.int64)
+            chosen = (words >= first) & (words < last)
+            at, n = np.unique(words[chosen] * (2 * k) + near[chosen], return_counts=True)
+            yield pd.DataFrame({"word": at // (2 * k), "near": at % (2 * k), "n": n})
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            words = batch["word"].to_numpy()
+            score = np.array([n @ fit[near] for near, n in zip(batch["near"], batch["n"], strict=True)]).reshape(-1, k)
+            score[np.arange(len(words)), classes[words]] += SPELLING
+            yield pd.DataFrame({"word": words, "class": score.argmax(1)})
+
+    counted = encoded.mapInPandas(contexts, "word long, near long, n long").groupBy("word", "near").agg(F.sum("n").alias("n"))
+    seen = counted.groupBy("word").agg(F.collect_list(F.struct("near", "n")).alias("seen")).select("word", "seen.near", "seen.n")
+    moved = seen.mapInPandas(choose, "word long, class long").toPandas()
+    placed = classes.copy()
+    placed[moved["word"].to_numpy(int)] = moved["class"]
+    return placed
+
+
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
@@ -165,40 +235,44 @@ def fit_classes(texts: DataFrame, text: str = "text", classes: int = 64, rounds:
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
 
     common = {bytes(r.word): r.n for r in vocabulary.where(F.col("n") >= total * COMMON_SHARE).select("word", "n").toLocalIterator()}
-    frequent = sorted((w for w, n in common.items() if n >= total * OWN_SHARE and w != END), key=lambda w: (-common[w], w))
+    ordered = [END, *sorted((w for w in common if w != END), key=lambda w: (-common[w], w))]
+    alone = 1 + sum(common[w] >= total * OWN_SHARE for w in ordered[1:])
     rare = vocabulary.where(F.col("n") < total * OWN_SHARE).groupBy(F.expr("substring(word, -3)").alias("ending"))
     endings = rare.agg(F.sum("n").alias("n")).where(F.col("n") >= total * OWN_SHARE).orderBy(F.desc("n"), "ending").collect()
-    words = {w: i for i, w in enumerate([END, *frequent])}
-    units = Units(words, {bytes(r.ending): len(words) + i for i, r in enumerate(endings)})
+    units = Units({w: i for i, w in enumerate(ordered)}, {bytes(r.ending): i for i, r in enumerate(endings)}, alone)
+    counts = np.zeros(len(units))
+    counts[: len(ordered)] = [common.get(w, 0) for w in ordered]
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"units": [units.of(tokens(t)).tobytes() for t in batch["text"]]})
 
     def sizes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n, types = np.zeros(len(units), np.int64), np.zeros(len(units), np.int64)
+        n, types = np.zeros(classes, np.int64), np.zeros(classes, np.int64)
         for batch in batches:
-            of = units.of(list(batch["word"]))
+            of = placed[units.of(list(batch["word"]))]
             np.add.at(n, of, batch["n"].to_numpy())
             np.add.at(types, of, 1)
-        yield pd.DataFrame({"unit": np.arange(len(units)), "n": n, "types": types})
+        yield pd.DataFrame({"class": np.arange(classes), "n": n, "types": types})
 
     encoded = stored(texts.mapInPandas(encode, "units binary"))
-    place = np.arange(len(units)) % classes
+    place = np.arange(units.group.max() + 1) % classes
     for _ in range(rounds):
-        after = _exchange(place, *_count_neighbours(encoded, len(units), place, classes))
+        after = _exchange(place, *_count_neighbours(encoded, units.group, place, classes))
         if (after == place).all():
             break
         place = after
-    between = _count_neighbours(encoded, len(units), place, classes)[-1]
+    placed = place[units.group]
+    for _ in range(2):
+        placed = _place_common(encoded, units, placed, classes)
+    between = _count_transitions(encoded, placed, classes)
     emitted, types = np.zeros(classes), np.zeros(classes)
-    for row in vocabulary.mapInPandas(sizes, "unit int, n long, types long").groupBy("unit").agg(F.sum("n").alias("n"), F.sum("types").alias("types")).collect():
-        emitted[place[row.unit]] += row.n
-        types[place[row.unit]] += row.types
+    for row in vocabulary.mapInPandas(sizes, "class int, n long, types long").groupBy("class").agg(F.sum("n").alias("n"), F.sum("types").alias("types")).collect():
+        emitted[row["class"]], types[row["class"]] = row.n, row.types
     alone = (emitted + 0.5) / (emitted.sum() + 0.5 * classes)
     # transitions lean on the class alone where few were seen; in each class, one unseen word has half a count
     step = np.log10((between + 5 * alone) / (between.sum(1, keepdims=True) + 5)) - np.log10(emitted + 0.5 * (types + 1))
-    return ClassModel(vocabulary, units, place, int(total), int(distinct), step, common)
+    return ClassModel(vocabulary, units, placed, counts, int(total), int(distinct), step)
 
 
 def score_texts(model: ClassModel, docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -210,16 +284,16 @@ def score_texts(model: ClassModel, docs: DataFrame, id_column: str = "doc_id", t
     unknown one. ``n_known`` counts tokens that the training texts hold.
     Null texts are empty; ids may be null or repeat.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.common, model.units, model.classes, model.step))
+    shared = docs.sparkSession.sparkContext.broadcast((model.units, model.classes, model.counts, model.step))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, units, classes, step = shared.value
+        units, classes, known, step = shared.value
         for batch in batches:
             out: list[tuple] = []
             for text_ in batch.column("text").to_pylist():
                 words = tokens(text_)
-                counts = np.array([common.get(w, 0) for w in words], float)
-                at = classes[units.of(words)]
+                numbers = units.of(words)
+                counts, at = known[numbers], classes[numbers]
                 before = np.concatenate([classes[:1], at[:-1]])
                 rare = [w for w, c in zip(words, counts.tolist(), strict=True) if not c]
                 seen = counts[counts > 0]

@@ -44,6 +44,20 @@ def test_class_model_beats_single_words_on_held_out_text(spark):
     assert word_classes.score_texts(word_classes.fit_classes(rows.limit(0)), rows).where("n_known > 0").count() == 0
 
 
+def test_common_words_leave_the_class_of_their_ending(spark, monkeypatch):
+    monkeypatch.setattr(word_classes, "OWN_SHARE", 1 / 50)  # only ud, im, ex, ov, kab, lob and the end are exchanged alone
+    rng = random.Random(8)
+    texts = []
+    for i in range(300):
+        tongue, particles = (("ka", "ud im"), ("lo", "ex ov"))[i % 2]
+        texts.append(" ".join(f"{particles} {tongue}{rng.choice(['b', rng.randrange(100, 160)])}" for _ in range(30)))
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    model = word_classes.fit_classes(rows, classes=8)
+    assert model.units.alone == 7
+    ka, lo = ({int(c) for c in model.classes[model.units.of([f"{t}{n}".encode() for n in range(100, 160)])]} for t in ("ka", "lo"))
+    assert not ka & lo
+
+
 def test_severity_of_held_out_text(spark):
     rng = random.Random(2)
     plain, bad = [f"word{'abcdefghij'[i % 10]}{'klmnop'[i // 10]}" for i in range(60)], ["grumble", "grumbling", "blastedly"]
