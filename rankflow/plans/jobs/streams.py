@@ -3,6 +3,9 @@
 Each starts a stream over the input folder, processes every file available
 (a finite run of the same query a scheduler would keep running) and
 returns the stored table it maintains.
+
+All files that wait form one micro-batch. Its days are then ranked once, where
+a batch per file would join them to the catalog, and rank them, again for each.
 """
 
 from __future__ import annotations
@@ -62,6 +65,6 @@ def streamed_catalog(spark: SparkSession, input_dir: str) -> DataFrame:
     """The rank collection kept right while all six tables, the catalog included, arrive as streams."""
     store = fresh_store(spark)
     create_day_table(spark, store, "rank_collection")
-    streams = {name: stream_input(spark, input_dir, name, max_files_per_trigger=1) for name in INPUTS}
+    streams = {name: stream_input(spark, input_dir, name) for name in INPUTS}
     catalog_stream(spark, Inputs(**streams), store, available_now=True).finish()
     return read_day_table(spark, store, "rank_collection")

@@ -3,10 +3,12 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from rankflow import schemas
 from rankflow.plans import rankings
+from rankflow.plans.jobs import streams
 from rankflow.plans.jobs.rankings import collection_of
 from rankflow.sinks import fresh_store, read_day_table
 from rankflow.sources.tables import Inputs, read_input, stream_input
@@ -113,3 +115,25 @@ def test_files_read_stay_bounded_and_replays_exact(spark):
         assert len(live) <= streaming.MOST_DELTAS + 2
     total = streaming._read_deltas(spark, store, name, [day]).groupBy("cid").agg(F.sum("units").alias("n")).collect()
     assert {r.cid: r.n for r in total} == {"c": 40, None: None}
+
+
+@pytest.mark.parametrize(
+    "job, checkpoint",
+    [
+        (streams.streamed_catalog, "catalog"),
+    ],
+)
+def test_waiting_files_are_ranked_together(spark, monkeypatch, job, checkpoint):
+    """However many files wait, each day is ranked once, with the rows one file would give."""
+    src, folder = data_dir("sf0.001"), tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("impressions", "order_lines", "preferences"):
+        split_log(spark, src, folder, name, [(20251101, 20251108), (20251109, 20251116), (20251117, 20251124), (20251125, 20251231)])
+    for name in ("title_dim", "goods_dim", "spu_map"):
+        os.symlink(f"{src}/{name}.parquet", f"{folder}/{name}.parquet")
+    store = fresh_store(spark, "test_stream")
+    monkeypatch.setattr(streams, "fresh_store", lambda spark: store)
+    rows = normalise(spark_rows(job(spark, folder)))
+    commits = os.listdir(f"{store.root.removeprefix('file:')}/_checkpoints/{checkpoint}/commits")
+    assert [c for c in commits if c.isdigit()] == ["0"]
+    monkeypatch.undo()
+    assert rows == normalise(spark_rows(job(spark, src)))
