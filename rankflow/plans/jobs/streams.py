@@ -50,9 +50,9 @@ def streamed_footrule(spark: SparkSession, input_dir: str) -> DataFrame:
     create_day_table(spark, store, "footrule_distance")
     stream = footrule_stream(
         spark,
-        stream_input(spark, input_dir, "impressions", max_files_per_trigger=1),
-        stream_input(spark, input_dir, "order_lines", max_files_per_trigger=1),
-        stream_input(spark, input_dir, "preferences", max_files_per_trigger=1),
+        stream_input(spark, input_dir, "impressions"),
+        stream_input(spark, input_dir, "order_lines"),
+        stream_input(spark, input_dir, "preferences"),
         _dims(spark, input_dir),
         store,
         available_now=True,

@@ -121,6 +121,7 @@ def test_files_read_stay_bounded_and_replays_exact(spark):
     "job, checkpoint",
     [
         (streams.streamed_catalog, "catalog"),
+        (streams.streamed_footrule, "footrule"),
     ],
 )
 def test_waiting_files_are_ranked_together(spark, monkeypatch, job, checkpoint):
