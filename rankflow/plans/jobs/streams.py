@@ -30,7 +30,7 @@ def streamed_placement(spark: SparkSession, input_dir: str) -> DataFrame:
     """The placement ranking kept current from the streamed impression log."""
     store = fresh_store(spark)
     create_day_table(spark, store, "placement_rank")
-    impressions = stream_input(spark, input_dir, "impressions", max_files_per_trigger=1)
+    impressions = stream_input(spark, input_dir, "impressions")
     placement_stream(spark, impressions, _dims(spark, input_dir), store, available_now=True).finish()
     return read_day_table(spark, store, "placement_rank")
 
