@@ -39,7 +39,7 @@ def streamed_sales(spark: SparkSession, input_dir: str) -> DataFrame:
     """The sales ranking kept current from streamed paid order lines."""
     store = fresh_store(spark)
     create_day_table(spark, store, "sales_rank")
-    lines = stream_input(spark, input_dir, "order_lines", max_files_per_trigger=1)
+    lines = stream_input(spark, input_dir, "order_lines")
     sales_stream(spark, lines, _dims(spark, input_dir), store, available_now=True).finish()
     return read_day_table(spark, store, "sales_rank")
 

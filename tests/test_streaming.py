@@ -123,6 +123,7 @@ def test_files_read_stay_bounded_and_replays_exact(spark):
         (streams.streamed_catalog, "catalog"),
         (streams.streamed_footrule, "footrule"),
         (streams.streamed_placement, "placement"),
+        (streams.streamed_sales, "sales"),
     ],
 )
 def test_waiting_files_are_ranked_together(spark, monkeypatch, job, checkpoint):
