@@ -20,6 +20,15 @@ PAY_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 CID_PATH = "$.cur_pg.cid"
 
+# Contexts in which one match both proves the JSON valid and finds the content
+# id: members that are all ASCII texts without escapes, and the page among them.
+# Group 1 is the id. Any other context is left to the JSON readers.
+_TEXT = r'"[ !#-\[\]-~]*+" *+'
+_MEMBER = f"{_TEXT}: *+{_TEXT}"
+_TO_PAGE, _TO_ID = (rf'\{{ *+(?:(?!"{key}"){_MEMBER}, *+)*+"{key}" *+: *+' for key in ("cur_pg", "cid"))
+_TO_END = rf"(?:, *+{_MEMBER})*+\}} *+"
+PLAIN_CONTEXT = rf'^ *+{_TO_PAGE}{_TO_ID}"([ !#-\[\]-~]++)" *+{_TO_END}{_TO_END}\z'
+
 # Spark's JSON readers accept more than JSON unless told otherwise.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -45,8 +54,13 @@ def content_id(udf_kv: Column | str = "udf_kv") -> Column:
     NULL when the context is NULL, is not JSON (truncated text, single quotes
     and trailing text included), or the path is absent or JSON null. Numbers and objects come back as
     their JSON text.
+
+    Reading JSON is most of the cost of a scan of the log, so plain contexts are
+    matched by a pattern instead, which gives the same id.
     """
-    return F.when(is_json(udf_kv), F.get_json_object(_col(udf_kv), CID_PATH))
+    text = _col(udf_kv)
+    plain = F.get(F.regexp_extract_all(text, F.lit(PLAIN_CONTEXT), F.lit(1)), F.lit(0))
+    return F.coalesce(plain, F.when(is_json(text), F.get_json_object(text, CID_PATH)))
 
 
 def one_based_position(item_idx: Column | str = "item_idx") -> Column:

@@ -12,19 +12,23 @@ from __future__ import annotations
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rankflow.plans import compare, rankings
-from rankflow.sinks.day_tables import TableStore, read_day_table, replace_days
+from rankflow.sinks.day_tables import TableStore, create_day_table, read_day_table, replace_days
 from rankflow.sources.tables import Inputs
 
 RANKINGS = ("placement_rank", "sales_rank", "preference_rank")
 COLLECTION = "rank_collection"
 PROGRESS = "backfill_progress"
 
+#: Runs of days that a backfill works on at the same time.
+RUNS_TOGETHER = 3
+
 
 def day_range(first_day: int, last_day: int) -> list[int]:
     """Every calendar day of an inclusive ``yyyyMMdd`` range."""
@@ -80,19 +84,24 @@ def store_collection(spark: SparkSession, store: TableStore, days: Iterable[int]
     return written
 
 
-def publish_days(spark: SparkSession, inputs: Inputs, store: TableStore, days: Iterable[int]) -> None:
-    """Stores the three rankings of the days, then the collection built from them.
+def store_tables(spark: SparkSession, inputs: Inputs, store: TableStore, days: dict[str, list[int]]) -> None:
+    """Stores the days named for each ranking, then those named for the collection.
 
     The three rankings read different inputs and write different tables, so
     their jobs are submitted together and share the cluster; the collection
     starts only after all three are stored.
     """
-    days = sorted(set(int(d) for d in days))
     with ThreadPoolExecutor(max_workers=len(RANKINGS)) as pool:
-        stored = [pool.submit(store_rankings, spark, inputs, store, table, days) for table in RANKINGS]
+        stored = [pool.submit(store_rankings, spark, inputs, store, table, days[table]) for table in RANKINGS]
         for done in stored:
             done.result()
-    store_collection(spark, store, days)
+    store_collection(spark, store, days[COLLECTION])
+
+
+def publish_days(spark: SparkSession, inputs: Inputs, store: TableStore, days: Iterable[int]) -> None:
+    """Stores the three rankings of the days, then the collection built from them."""
+    days = sorted(set(int(d) for d in days))
+    store_tables(spark, inputs, store, {table: days for table in (*RANKINGS, COLLECTION)})
 
 
 def publish_day(spark: SparkSession, inputs: Inputs, store: TableStore, day: int) -> DataFrame:
@@ -142,20 +151,28 @@ def backfill_days(
     """Runs the daily batch for every day of a range, resuming after a stop.
 
     Days are processed in runs of ``days_per_run`` consecutive days, each
-    computed in one plan and stored like ``publish_days``. A run is recorded
-    as finished only after its collection is stored; a restarted backfill
-    skips finished days and redoes an interrupted run, which overwrites the
-    same days with the same rows. ``stop_after_runs`` ends the call early,
-    as a stop would. Returns the stored collection of the range.
+    computed in one plan and stored like ``publish_days``. A run reads only the
+    files that hold its days, often too few to occupy a cluster, so up to
+    RUNS_TOGETHER runs share it. A run is recorded as finished only after its
+    collection is stored; a restarted backfill skips finished days and redoes
+    interrupted runs, which overwrites the same days with the same rows.
+    ``stop_after_runs`` ends the call early, as a stop would. Returns the stored
+    collection of the range.
     """
     done = finished_days(spark, store)
     todo = [d for d in day_range(first_day, last_day) if d not in done]
     runs = [todo[k : k + days_per_run] for k in range(0, len(todo), days_per_run)]
-    for n, run in enumerate(runs):
-        if stop_after_runs is not None and n >= stop_after_runs:
-            break
+    for table in (*RANKINGS, COLLECTION):
+        create_day_table(spark, store, table)
+    progress = Lock()
+
+    def publish(run: list[int]) -> None:
         publish_days(spark, inputs, store, run)
-        _mark_finished(spark, store, run)
+        with progress:
+            _mark_finished(spark, store, run)
+
+    with ThreadPoolExecutor(max_workers=RUNS_TOGETHER) as pool:
+        list(pool.map(publish, runs[:stop_after_runs]))  # a failed run cancels those not yet started
     return read_day_table(spark, store, COLLECTION, first_day, last_day)
 
 
@@ -210,11 +227,7 @@ def late_day_refresh(spark: SparkSession, inputs: Inputs, store: TableStore, cha
         tables = [t for t in (*RANKINGS, COLLECTION) if spark.catalog.tableExists(f"{store.database}.{t}")]
         changes = replace(changes, stored_days=tuple({d for t in tables for d in stored_days(spark, store, t)}))
     plan = affected_days(changes)
-    for table in RANKINGS:
-        if plan[table]:
-            store_rankings(spark, inputs, store, table, plan[table])
-    if plan[COLLECTION]:
-        store_collection(spark, store, plan[COLLECTION])
+    store_tables(spark, inputs, store, plan)
     rows = [(t, int(d)) for t in (*RANKINGS, COLLECTION) for d in plan[t]]
     return spark.createDataFrame(rows, "table_name string, imp_date long")
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ from rankflow import schemas
 
 PARTITION = "imp_date"
 
+# Emptying a day uses a temporary folder that all such writes to a table share
+# and delete when they end, so only one may run at a time.
+_EMPTYING = Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for written tables: ``spark.checkpoint.dir``.
@@ -112,7 +117,8 @@ def clear_day(spark: SparkSession, store: TableStore, table: str, day: int) -> N
         for f in schema.fields
         if f.name != PARTITION
     )
-    spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = {int(day)}) SELECT {nulls} WHERE 1 = 0")
+    with _EMPTYING:
+        spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION ({PARTITION} = {int(day)}) SELECT {nulls} WHERE 1 = 0")
 
 
 def replace_days(

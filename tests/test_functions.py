@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankflow.functions import content_id, footrule_normalizer, hour_to_day, one_based_position, pay_day, pay_time_text
+from rankflow.functions.parsing import CID_PATH, PLAIN_CONTEXT, is_json
 
 
 def one_col(spark, values, expr, dtype="string"):
@@ -47,6 +48,31 @@ def test_content_id(spark, text, cid):
     assert one_col(spark, [text], content_id) == [cid]
 
 
+def test_plain_contexts_give_what_the_json_readers_give(spark):
+    # made up for the test: plain contexts, and near misses of them
+    plain = [
+        '{"cur_pg":{"cid":"a1"}}',
+        ' { "s" : "x" , "cur_pg" : { "p" : "" , "cid" : "a b" , "cid" : "c" } , "cur_pg" : "d" } ',
+        '{' + '"k":"v",' * 20_000 + '"cur_pg":{"cid":"deep"}}',
+    ]
+    other = [
+        '{"cur_pg":{"cid":"a"}} x',
+        '{"cur_pg":{"cid":"a"}}{"cur_pg":{"cid":"b"}}',
+        '{"cur_pg":{"cid":"a"},}',
+        '{"cur_pg":{"cid":"a"}',
+        '{"cur_pg":{"cid":""}}',
+        '{"cur_pg":{"cid":"\\u0041"}}',
+        '{"cur_pg":"x","cur_pg":{"cid":"second"}}',
+        '{"cur_pg":{"cid":5,"cid":"a"}}',
+        '{"x":{"cur_pg":{"cid":"a"}}}',
+        "{'cur_pg':{'cid':'a'}}",
+    ]
+    matched = one_col(spark, plain + other, lambda c: c.rlike(PLAIN_CONTEXT))
+    assert matched == [True] * len(plain) + [False] * len(other)
+    read = one_col(spark, plain + other, lambda c: F.when(is_json(c), F.get_json_object(c, CID_PATH)))
+    assert one_col(spark, plain + other, content_id) == read
+
+
 @pytest.mark.parametrize(
     "text, day",
     [

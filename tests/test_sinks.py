@@ -2,6 +2,8 @@
 clear their day, a stopped backfill resumes, and a late refresh equals a
 full recompute."""
 
+from threading import Barrier
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,6 +75,25 @@ def test_backfill_resumes_after_stop(spark, inputs):
     assert set(early) <= set(snapshot(spark, stopped, "rank_collection"))
 
 
+def test_backfill_runs_share_the_cluster(spark, inputs, monkeypatch):
+    together, store = Barrier(2, timeout=60), fresh_store(spark, "test_sink")
+    publish_days = batch.publish_days
+
+    def both_started(*args):
+        together.wait()
+        publish_days(*args)
+
+    monkeypatch.setattr(batch, "publish_days", both_started)
+    # the inputs have no rows of December, so both runs also empty days of the same tables
+    batch.backfill_days(spark, inputs, store, 20251129, 20251208, days_per_run=5)
+    assert batch.finished_days(spark, store) == set(batch.day_range(20251129, 20251208))
+    one_run = fresh_store(spark, "test_sink")
+    monkeypatch.undo()
+    batch.backfill_days(spark, inputs, one_run, 20251129, 20251208, days_per_run=10)
+    for t in TABLES:
+        assert snapshot(spark, store, t) == snapshot(spark, one_run, t), t
+
+
 def test_late_refresh_equals_full_recompute(spark, inputs):
     late_hours = tuple(2025111000 + h for h in range(24))
     early_inputs = Inputs(
